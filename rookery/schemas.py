@@ -19,6 +19,20 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 S, L, B = T.StringType(), T.LongType(), T.BooleanType()
 
+_SIMPLE_TYPES = {
+    "string": S, "boolean": B, "bigint": L, "int": T.IntegerType(), "double": T.DoubleType(),
+    "date": T.DateType(), "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def flat_schema(ddl: str) -> T.StructType:
+    """A flat schema from ``"name type, name type"`` text (simple types only)."""
+    fields = []
+    for item in ddl.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[dtype]))
+    return T.StructType(fields)
+
 # ---------------------------------------------------------------- lichess --
 
 _LICHESS_USER = _struct(("name", S), ("title", S), ("patron", B), ("id", S))
@@ -107,7 +121,7 @@ ARCHIVE_RAW_COLUMNS = [
 # ---------------------------------------------------------------- staging --
 
 #: Chessdotcom staging, 13 columns.
-CHESSDOTCOM_STAGING = T.StructType.fromDDL(
+CHESSDOTCOM_STAGING = flat_schema(
     "game_end_time string, game_end_date string, time_class string, rated boolean, "
     "white_username string, white_rating bigint, black_username string, "
     "black_rating bigint, winner string, termination string, opening string, "
@@ -115,7 +129,7 @@ CHESSDOTCOM_STAGING = T.StructType.fromDDL(
 )
 
 #: Lichess staging, 12 columns; ratings are double.
-LICHESS_STAGING = T.StructType.fromDDL(
+LICHESS_STAGING = flat_schema(
     "game_end_time string, game_end_date string, time_class string, "
     "white_username string, white_rating double, black_username string, "
     "black_rating double, winner string, termination string, opening string, "
@@ -127,7 +141,7 @@ STAGING_COLUMNS = [f.name for f in LICHESS_STAGING.fields]
 
 # ------------------------------------------------------------------- star --
 
-FACT = T.StructType.fromDDL(
+FACT = flat_schema(
     "game_id string, year int, game_end_time timestamp_ntz, "
     "game_end_date timestamp_ntz, time_class_id string, white_id string, "
     "white_rating int, black_id string, black_rating int, winner string, "

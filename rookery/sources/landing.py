@@ -17,19 +17,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from rookery.schemas import flat_schema
 
 LANDING_SCHEMAS = {
-    "lichess_exports": T.StructType.fromDDL(
+    "lichess_exports": flat_schema(
         "source_url string, fetched_at timestamp, line_no int, line string"
     ),
-    "chessdotcom_archives": T.StructType.fromDDL(
+    "chessdotcom_archives": flat_schema(
         "archive_url string, fetched_at timestamp, http_status int, body string"
     ),
-    "chessdotcom_index": T.StructType.fromDDL(
+    "chessdotcom_index": flat_schema(
         "player string, fetched_at timestamp, body string"
     ),
-    "watch_list": T.StructType.fromDDL(
+    "watch_list": flat_schema(
         "username string, platform string, active boolean"
     ),
 }
