@@ -55,9 +55,15 @@ def tag_platform(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("platform", F.lit(name))
 
 
-def stage_chessdotcom(raw: DataFrame, draw_codes: Iterable[str] = DEFAULT_DRAW_CODES) -> DataFrame:
-    """Raw chessdotcom games to the 13-column staging table, one row per input row."""
+def stage_chessdotcom(
+    raw: DataFrame, draw_codes: Iterable[str] = DEFAULT_DRAW_CODES, keep: Iterable[str] = ()
+) -> DataFrame:
+    """Raw chessdotcom games to the 13-column staging table, one row per input row.
+
+    ``keep`` names raw columns to carry along after the staging columns.
+    """
     end_time, end_date = end_time_text("end_time")
+    keep = list(keep)
     staged = raw.select(
         end_time.alias("game_end_time"),
         end_date.alias("game_end_date"),
@@ -72,13 +78,18 @@ def stage_chessdotcom(raw: DataFrame, draw_codes: Iterable[str] = DEFAULT_DRAW_C
         pgn_opening("pgn").alias("opening"),
         pgn_moves("pgn").alias("moves"),
         F.lit("chessdotcom").alias("platform"),
+        *keep,
     )
-    return _conform(staged, CHESSDOTCOM_STAGING)
+    return _conform(staged, CHESSDOTCOM_STAGING, keep)
 
 
-def stage_lichess(raw: DataFrame) -> DataFrame:
-    """Raw lichess games to the 12-column staging table, one row per input row."""
+def stage_lichess(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Raw lichess games to the 12-column staging table, one row per input row.
+
+    ``keep`` names raw columns to carry along after the staging columns.
+    """
     end_time, end_date = end_time_text_from_millis("lastMoveAt")
+    keep = list(keep)
     staged = raw.select(
         end_time.alias("game_end_time"),
         end_date.alias("game_end_date"),
@@ -92,8 +103,9 @@ def stage_lichess(raw: DataFrame) -> DataFrame:
         F.col("opening_name").alias("opening"),
         "moves",
         F.lit("lichess").alias("platform"),
+        *keep,
     )
-    return _conform(staged, LICHESS_STAGING)
+    return _conform(staged, LICHESS_STAGING, keep)
 
 
 def order_by_end_time(staging: DataFrame) -> DataFrame:
@@ -106,8 +118,9 @@ def order_by_end_time(staging: DataFrame) -> DataFrame:
     return staging.sortWithinPartitions(F.col("game_end_time").asc_nulls_first())
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _conform(df: DataFrame, schema, keep: Iterable[str] = ()) -> DataFrame:
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(*cols, *[F.col(f"`{c}`") for c in keep])
 
 
 def _col(c: Column | str) -> Column:

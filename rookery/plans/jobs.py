@@ -21,7 +21,10 @@ from rookery.context import new_work_dir
 from rookery.functions.pgn import register_pgn_functions
 from rookery.operators import landing_reports as lr
 from rookery.operators import players as pl
+from rookery.operators import learn
 from rookery.operators import reports as rp
+from rookery.operators.graph import connected_components, pagerank
+from rookery.operators.strength import bradley_terry
 from rookery.operators.chessdotcom import (
     archive_elements,
     downloads_in_use,
@@ -473,3 +476,25 @@ def approx_rating_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def approx_top_openings(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rp.approx_top_openings(_star(spark, landing_dir))
+
+
+# ------------------------------------------------------- graph, models --
+
+def player_pagerank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return pagerank(_star(spark, landing_dir))
+
+
+def opponent_graph_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return connected_components(_star(spark, landing_dir))
+
+
+def bradley_terry_strengths(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return bradley_terry(_star(spark, landing_dir))
+
+
+def outcome_classifier(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return learn.outcome_classifier(_star(spark, landing_dir))
+
+
+def player_style_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return learn.player_style_clusters(_star(spark, landing_dir))

@@ -13,14 +13,22 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 BASE = "landing_to_star"
 
+#: Continuous jobs whose stored result equals a batch job's result.
+SAME_RESULT_AS = {
+    "lichess_export_stream_ingest": "lichess_export_ingest",
+    "archive_stream_staging": "chessdotcom_staging",
+    "streaming_fact_upsert": "star_schema_build",
+}
+
 
 def reference_names() -> list[str]:
     """Jobs that have a reference statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != BASE)
+    return sorted([p.stem for p in SQL_DIR.glob("*.sql") if p.stem != BASE] + list(SAME_RESULT_AS))
 
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
+    name = SAME_RESULT_AS.get(name, name)
     base = (SQL_DIR / f"{BASE}.sql").read_text()
     tail = (SQL_DIR / f"{name}.sql").read_text().lstrip()
     if tail[:4].upper() == "WITH":
