@@ -153,7 +153,11 @@ def star_from_kept(kept: DataFrame) -> Star:
 
 def build_star(*staging: DataFrame) -> StarBuild:
     """Stack, key, quarantine and dedup staging tables into a star schema."""
-    keyed = with_game_key(union_platforms(*staging))
+    return build_star_from_keyed(with_game_key(union_platforms(*staging)))
+
+
+def build_star_from_keyed(keyed: DataFrame) -> StarBuild:
+    """As :func:`build_star` from already stacked and keyed staging rows."""
     kept = dedup_games(keyed.where(F.col("game_id").isNotNull()))
     return StarBuild(
         keyed=keyed,

@@ -37,6 +37,7 @@ from rookery.operators.lichess import latest_games_per_player, lichess_titles
 from rookery.operators.quality import enforce, key_checks, referential_checks
 from rookery.operators.star import (
     Star,
+    build_star_from_keyed,
     dedup_counts,
     dedup_games,
     dimension,
@@ -222,22 +223,25 @@ def save_star(star: Star, out: str, quarantine: DataFrame | None = None) -> None
 def star_schema_build(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
     """Build, check and store the star schema; returns the stored fact.
 
-    The kept rows are persisted for the checks, the count report and the five
-    writes. Both key checks run before anything is written; a failure raises
+    The keyed staging rows and the kept rows are persisted, so the payloads
+    are parsed once for the checks, the count report, the quarantine and the
+    five writes. Both key checks run before anything is written; a failure raises
     :class:`rookery.operators.quality.DataQualityError`. Tables are replaced
     as a whole, so a rerun over the same input stores the same tables.
     """
     out = out or new_work_dir(spark, "star")
-    b = build.star_build(_landing(spark, landing_dir))
+    keyed = build.star_build(_landing(spark, landing_dir)).keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    b = build_star_from_keyed(keyed)
     kept = b.kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enforce(key_checks(kept))
-        counts = dedup_counts(b.keyed, kept)
+        counts = dedup_counts(keyed, kept)
         write_table(counts, out, "reports/build_counts", mode="overwrite")
         log.info("star build counts: %s", read_table(spark, out, "reports/build_counts").first())
         save_star(star_from_kept(kept), out, quarantine=b.quarantine)
     finally:
         kept.unpersist()
+        keyed.unpersist()
     return read_fact(spark, out)
 
 
