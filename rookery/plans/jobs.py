@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.context import new_work_dir
+from rookery.context import checkpoint_root, new_work_dir
 from rookery.functions.pgn import register_pgn_functions
 from rookery.operators import landing_reports as lr
 from rookery.operators import players as pl
@@ -67,8 +67,17 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 
 def _star(spark: SparkSession, landing_dir: str) -> Star:
-    """The star over everything landed, built lazily (no storage round trip)."""
-    return build.star_build(_landing(spark, landing_dir), for_fact_only=True).star
+    """The star over everything landed, for reports.
+
+    The kept rows (one per game, names included) are checkpointed into the
+    session's checkpoint folder once, so a report that reads the fact and a
+    dimension parses and deduplicates the payloads a single time instead of
+    once per side of its join. Production reports read a stored star instead
+    (see :func:`stored_star`).
+    """
+    checkpoint_root(spark)
+    kept = build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept.checkpoint()
+    return star_from_kept(kept)
 
 
 # ------------------------------------------------------------- ingest --
