@@ -43,3 +43,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+class IterationStore:
+    """Materialises the state of an iterative job as Parquet tables.
+
+    Each ``save`` writes a DataFrame below a folder of this run in the shared
+    checkpoint folder and returns a fresh scan of it, so the next iteration's
+    plan starts from stored files with no history (a checkpointed DataFrame
+    keeps its origin plan, which grows with every iteration). Folders of
+    earlier iterations are removed once ``keep`` newer ones exist (callers
+    that compare with an older iteration keep enough); :meth:`close` removes
+    the rest. Only folders this store created are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, keep: int = 2):
+        self.spark = spark
+        self.root = new_work_dir(spark, job)
+        self.keep = keep
+        self._count = 0
+        self._written: list[str] = []
+
+    def save(self, df):
+        path = f"{self.root}/{self._count:05d}"
+        self._count += 1
+        df.write.parquet(path)
+        self._written.append(path)
+        while len(self._written) > self.keep + 1:
+            self._delete(self._written.pop(0))
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        """Remove the folders of this run except the last, which results still read."""
+        for path in self._written[:-1]:
+            self._delete(path)
+        self._written = self._written[-1:]
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

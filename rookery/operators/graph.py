@@ -5,8 +5,9 @@ distinct (source, target) pair, so a player's edge count is bounded by their
 distinct opponents, not their games. Each iteration is a join of the current
 node values with the edges and a grouped aggregation; adaptive execution
 splits a skewed join partition (a player who met a huge share of everyone).
-Lineage is cut with reliable checkpoints into the session's checkpoint folder
-every few iterations, which also survives the loss of an executor.
+Each iteration's state is written as a table in the session's checkpoint
+folder and read back, which cuts the plan history and survives the loss of
+an executor.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import checkpoint_root
+from rookery.context import IterationStore, checkpoint_root
 from rookery.operators.star import Star
 
 
@@ -61,6 +62,7 @@ def pagerank(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("p")
     ).checkpoint()
     base = (1.0 - damping) / n
+    store = IterationStore(spark, "pagerank", keep=check_every + 1)
     snapshot = ranks
     for step in range(1, max_iter + 1):
         dangling = ranks.where(~F.col("has_out")).agg(
@@ -71,13 +73,15 @@ def pagerank(
             F.broadcast(dangling), "_one").join(contrib, F.col("node") == F.col("dst"), "left").select(
             "node", "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("p"),
-        ).checkpoint()
+        )
+        ranks = store.save(ranks)
         if step % check_every == 0:
             delta = ranks.alias("a").join(snapshot.alias("b"), "node").agg(
                 F.sum(F.abs(F.col("a.p") - F.col("b.p")))).first()[0]
             snapshot = ranks
             if delta is not None and delta < tol:
                 break
+    store.close()
     names = star.player.where(F.col("id").isNotNull())
     return ranks.join(names, ranks["node"] == names["id"]).select(
         "username", F.col("p").alias("pagerank"))
@@ -102,17 +106,20 @@ def connected_components(star: Star, check_every: int = 1, max_iter: int = 1000)
         .where(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = f.select(F.explode(F.array("white_id", "black_id")).alias("id")).distinct().join(
         names, "id").select(F.col("username").alias("v"), F.col("username").alias("label")).checkpoint()
+    store = IterationStore(spark, "components")
     for _ in range(max_iter):
         offered = labels.join(edges, labels["v"] == edges["a"]).select(
             F.col("b").alias("v"), F.col("label").alias("offer"))
         best = offered.groupBy("v").agg(F.min("offer").alias("offer"))
         new = labels.join(best, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
+            "v", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        new = store.save(new)
         changed = new.alias("n").join(labels.alias("o"), "v").where(
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
             break
+    store.close()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("username"), F.col("label").alias("component_id"), "component_size")

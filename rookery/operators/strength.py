@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import checkpoint_root
+from rookery.context import IterationStore, checkpoint_root
 from rookery.operators.star import Star
 
 #: Key of the virtual reference player; real keys are 40-digit hex hashes.
@@ -56,20 +56,21 @@ def bradley_terry(star: Star, iterations: int = 25, tol: float = 1e-6, check_eve
     pairs = pairs.unionByName(virtual).checkpoint()
     wins = pairs.groupBy("i").agg(F.sum("w").alias("W")).checkpoint()
     strength = wins.select("i", F.lit(1.0).alias("s")).checkpoint()
+    store = IterationStore(spark, "bradley-terry", keep=check_every + 1)
     snapshot = strength
     for step in range(1, iterations + 1):
         sj = strength.select(F.col("i").alias("j"), F.col("s").alias("sj"))
         denom = pairs.join(strength, "i").join(sj, "j", "left").select(
             "i", (F.col("n") / (F.col("s") + F.coalesce("sj", F.lit(1.0)))).alias("d")
         ).groupBy("i").agg(F.sum("d").alias("D"))
-        strength = wins.join(denom, "i").select(
-            "i", (F.col("W") / F.col("D")).alias("s")).checkpoint()
+        strength = store.save(wins.join(denom, "i").select("i", (F.col("W") / F.col("D")).alias("s")))
         if step % check_every == 0:
             delta = strength.alias("a").join(snapshot.alias("b"), "i").agg(
                 F.max(F.abs(F.log(F.col("a.s")) - F.log(F.col("b.s"))))).first()[0]
             snapshot = strength
             if delta is not None and delta < tol:
                 break
+    store.close()
     names = star.player.where(F.col("id").isNotNull())
     return strength.join(players.select("i", "games"), "i").join(names, F.col("i") == F.col("id")).select(
         "username", F.col("s").alias("strength"), F.log("s").alias("log_strength"),
