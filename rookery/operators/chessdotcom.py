@@ -78,10 +78,13 @@ def archive_elements(downloads: DataFrame) -> DataFrame:
         F.size(games).alias("element_count"),
         F.posexplode(games).alias("element", "raw"),
     )
-    parsed = exploded.withColumn(
-        "game",
-        F.from_json("raw", ARCHIVE_GAME_WITH_CORRUPT,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}),
+    # Parsed inside a generator so that filters on the parsed game are not
+    # pushed below the parse and evaluated on a second parse.
+    game = F.from_json("raw", ARCHIVE_GAME_WITH_CORRUPT,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = exploded.select(
+        "archive_url", "fetched_at", "element_count", "element",
+        F.inline(F.array(F.struct(F.col("raw").alias("raw"), game.alias("game")))),
     )
     return parsed.withColumn(
         "malformed",

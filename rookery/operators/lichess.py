@@ -29,12 +29,15 @@ def parse_lichess_lines(exports: DataFrame, distinct_lines: bool = True) -> Data
     the JSON parser.
     """
     rows = exports.dropDuplicates(DOWNLOAD_KEY) if distinct_lines else exports
+    # The parsed game comes out of a generator: a later filter on a parsed
+    # field (such as a missing game key) cannot be pushed below it, so each
+    # line is parsed once instead of again inside every pushed-down filter.
     parsed = rows.select(
         lichess_export_user("source_url").alias("export_user"),
         "fetched_at",
         "line_no",
-        F.from_json("line", LICHESS_GAME, {"mode": "FAILFAST"}).alias("game"),
-    ).select("export_user", "fetched_at", "line_no", "game.*")
+        F.inline(F.array(F.from_json("line", LICHESS_GAME, {"mode": "FAILFAST"}))),
+    )
     return flatten_structs(parsed).select(*LICHESS_RAW_COLUMNS)
 
 
