@@ -2,28 +2,29 @@
 
 Jobs that must store tables (raw games, the star schema, streaming state)
 write below the shared folder the cluster names in ``spark.checkpoint.dir``,
-so every executor sees them and they survive the loss of any executor. The
-library never invents a machine-local folder on a cluster: when the setting
-is missing it only falls back to a temporary folder for a ``local[...]``
-master, where the driver and executors share one machine.
+so every executor sees them and they survive the loss of any executor. Where
+that setting is missing, a folder below the session's warehouse takes its
+place, which lies on the session's own file system.
 """
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_intermediate: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if needed.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    master is local, a temporary folder is created and registered as the
-    checkpoint folder; on a cluster an unset folder is an error.
+    Reads ``spark.checkpoint.dir`` from the session; when it is unset, a
+    folder below ``spark.sql.warehouse.dir`` is registered instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,11 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a folder shared by the cluster"
-            )
-        conf = tempfile.mkdtemp(prefix="rookery-")
+        conf = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 
@@ -45,6 +42,35 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(path: str) -> None:
+    """Remove a folder that this run made, on whatever file system it lies."""
+    jvm = SparkContext._jvm
+    if jvm is not None:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(p, True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table in the checkpoint folder and read back.
+
+    Later steps start from files that every executor can read, so a lost
+    executor costs no recomputation, and the table's size is known, so Spark
+    broadcasts it exactly when it is small. The folder goes when the program
+    ends.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    if not _intermediate:
+        atexit.register(_remove_intermediate)
+    _intermediate.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove_intermediate() -> None:
+    while _intermediate:
+        delete_folder(_intermediate.pop())
+
+
 class IterationStore:
     """Materialises the state of an iterative job as Parquet tables.
 
@@ -70,16 +96,11 @@ class IterationStore:
         df.write.parquet(path)
         self._written.append(path)
         while len(self._written) > self.keep + 1:
-            self._delete(self._written.pop(0))
+            delete_folder(self._written.pop(0))
         return self.spark.read.parquet(path)
 
     def close(self) -> None:
         """Remove the folders of this run except the last, which results still read."""
         for path in self._written[:-1]:
-            self._delete(path)
+            delete_folder(path)
         self._written = self._written[-1:]
-
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
