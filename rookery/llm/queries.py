@@ -90,8 +90,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document and the words that disclose it, to remove both."""
     by_form = F.filter("spans", lambda s: s["kind"] != "term")
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              for kind in ("email", "ip", "card", "phone")}
-    return privacy.find_private(_read(spark, folder, "documents")).select(
-        "doc_id", *[c.alias(name) for name, c in counts.items()],
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)).alias(kind) for kind in privacy.KINDS[:-1]]
+    return privacy.find_private(_read(spark, folder, "documents")).select("doc_id", "spans", *counts).select(
+        "doc_id", *[(F.size("spans") - F.col(k)).cast("long").alias(f"n_{k}") for k in privacy.KINDS[:-1]],
         F.sha2(privacy.listed(by_form), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))

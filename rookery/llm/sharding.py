@@ -64,13 +64,19 @@ def _chosen(of: Column, options: dict[int, Column]) -> Column:
     return result
 
 
+def _unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores added until ``docs`` has no such columns."""
+    longest = max(len(c) for c in docs.columns)
+    return [n.ljust(longest + 1, "_") for n in names]
+
+
 def place(docs: DataFrame, tree: Tree, column: str = "shard", key: str = "doc_id") -> DataFrame:
     """``docs`` with the shard of each row in ``column``, which replaces one of that name.
 
     The key and the tree decide; rows with equal keys, and all with a NULL
     key, share a shard.
     """
-    hashed, region, rack = F.col(key), f"{column}_region", f"{column}_rack"
+    hashed, (region, rack) = F.col(key), _unused(docs, "region", "rack")
     racks = {r: _winner(hashed, "rack", children) for r, children in tree.items()}
     shards = {r: _winner(hashed, "shard", children) for racks_ in tree.values() for r, children in racks_.items()}
     return (docs.withColumn(region, _winner(hashed, "region", tree))
@@ -81,10 +87,13 @@ def place(docs: DataFrame, tree: Tree, column: str = "shard", key: str = "doc_id
 def number_within_shards(docs: DataFrame, column: str = "shard", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``slot``, which counts the rows of each shard from 0 without gaps.
 
+    A column of that name is replaced.
+
     A shard's rows are cut into parts by a hash of all their columns; each
     part is numbered alone and starts where the parts before it end. No task
     holds a whole shard.
     """
+    docs = docs.drop("slot")
     part = F.pmod(F.xxhash64(key), F.lit(PARTS))
     sizes = docs.groupBy(F.col(column).alias("in"), part.alias("at")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("in").orderBy("at").rowsBetween(-PARTS, -1))
