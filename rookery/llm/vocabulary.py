@@ -28,7 +28,7 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def slices(texts: list[bytes | None], most: int = 1 << 24) -> Iterator[slice]:
+def slices(texts: list[bytes | None], most: int = 1 << 23) -> Iterator[slice]:
     """Ranges of ``texts`` of at most ``most`` bytes together, or of one longer text."""
     start, total = 0, 0
     for i, t in enumerate(texts):
