@@ -15,22 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A tag value: quoted text in which a backslash escapes the next character.
-_TAG_VALUE = r'"((?:[^"\\]|\\.)*)"'
+# A quoted tag value in which a backslash escapes the next character. Possessive
+# quantifiers never step back, so long values and long headers need no stack.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+'
 # The block of tag lines at the start of a PGN.
-_HEADER = r'^(?:\s*\[\w+\s+"(?:[^"\\]|\\.)*"\])+'
+_HEADER = r'^(?:\s*+\[\w++\s++' + _QUOTED + r'"\])++'
 # The result token that ends the movetext.
 _RESULT = r"(?:^|\s)(?:1-0|0-1|1/2-1/2|\*)\s*$"
 
 
 def tag_pattern(tag: str) -> str:
-    """Regex whose group 1 is the value of ``tag`` on its own line."""
-    return r"(?m)^\s*\[" + tag + r"\s+" + _TAG_VALUE + r"\s*\]"
+    """Regex whose group 1 is the opening quote and value of ``tag`` on its own line."""
+    return r"(?m)^\s*+\[" + tag + r"\s++(" + _QUOTED + r')"\s*+\]'
 
 
 def pgn_tag(pgn: Column | str, tag: str) -> Column:
-    """Value of a PGN tag as written (escapes kept); NULL if absent or empty."""
-    return F.nullif(F.regexp_extract(_col(pgn), tag_pattern(tag), 1), F.lit(""))
+    """Value of a PGN tag as written (escapes kept); NULL if the tag is absent."""
+    quoted = F.nullif(F.regexp_extract(_col(pgn), tag_pattern(tag), 1), F.lit(""))
+    return F.substring(quoted, 2, 2**31 - 1)
 
 
 def pgn_termination(pgn: Column | str) -> Column:
@@ -74,12 +76,12 @@ def _sql_literal(pattern: str) -> str:
 #: SQL bodies of the PGN functions; ``pgn`` is the argument.
 PGN_FUNCTION_SQL = {
     "pgn_termination": (
-        "nullif(regexp_extract(pgn, " + _sql_literal(tag_pattern("Termination")) + ", 1), '')"
+        "substring(nullif(regexp_extract(pgn, " + _sql_literal(tag_pattern("Termination")) + ", 1), ''), 2)"
     ),
     "pgn_opening": (
-        "nullif(translate(substring_index(nullif(regexp_extract(pgn, "
+        "nullif(translate(substring_index(substring(nullif(regexp_extract(pgn, "
         + _sql_literal(tag_pattern("ECOUrl"))
-        + ", 1), ''), '/', -1), '-', ' '), '')"
+        + ", 1), ''), 2), '/', -1), '-', ' '), '')"
     ),
     "pgn_moves": (
         "nullif(trim(regexp_replace(regexp_replace(regexp_extract(pgn, "

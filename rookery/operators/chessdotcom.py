@@ -9,8 +9,11 @@ of each archive listed in the player's latest index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from rookery.functions.urls import archive_month, archive_player, archive_year
 from rookery.operators.flatten import flatten_structs
@@ -63,6 +66,31 @@ def downloads_in_use(archives: DataFrame, listed: DataFrame) -> DataFrame:
     return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _text_paths(schema: StructType, above: str = "$") -> list[str]:
+    """JSON paths of all text fields of ``schema``."""
+    paths = []
+    for f in schema.fields:
+        path = f"{above}['{f.name}']"
+        if isinstance(f.dataType, StructType):
+            paths += _text_paths(f.dataType, path)
+        elif isinstance(f.dataType, StringType) and f.name != CORRUPT_COLUMN:
+            paths.append(path)
+    return paths
+
+
+def _wrong_text(element: str) -> Column:
+    """Whether a text field of a JSON element holds something other than text or null.
+
+    The JSON reader accepts any value for text, so the fields' own types are asked for.
+    """
+    def wrong(parsed: Column) -> Column:
+        kinds = [F.schema_of_variant(F.try_variant_get(parsed, p, "variant"))
+                 for p in _text_paths(ARCHIVE_GAME_WITH_CORRUPT)]
+        return reduce(lambda a, b: a | b, [F.coalesce(~k.isin("STRING", "VOID"), F.lit(False)) for k in kinds])
+
+    return F.get(F.transform(F.array(F.try_parse_json(element)), wrong), F.lit(0))
+
+
 def archive_elements(downloads: DataFrame) -> DataFrame:
     """One row per element of each download's ``games`` array, parsed.
 
@@ -84,13 +112,14 @@ def archive_elements(downloads: DataFrame) -> DataFrame:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     parsed = exploded.select(
         "archive_url", "fetched_at", "element_count", "element",
-        F.inline(F.array(F.struct(F.col("raw").alias("raw"), game.alias("game")))),
+        F.inline(F.array(F.struct(
+            F.col("raw").alias("raw"), game.alias("game"), _wrong_text("raw").alias("wrong_text")))),
     )
     return parsed.withColumn(
         "malformed",
         F.col("raw").isNull() | F.col("game").isNull()
-        | F.col("game").getField(CORRUPT_COLUMN).isNotNull(),
-    )
+        | F.col("game").getField(CORRUPT_COLUMN).isNotNull() | F.col("wrong_text"),
+    ).drop("wrong_text"    )
 
 
 def raw_games_from_elements(elements: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import IterationStore, checkpoint_root
+from rookery.context import IterationStore, checkpoint_root, stored
+from rookery.operators.components import components
 from rookery.operators.star import Star
 
 
@@ -45,7 +46,8 @@ def pagerank(
     Every iteration's ranks are checkpointed (one row per player), so the
     plan of the next iteration starts from stored data rather than the whole
     history. Every ``check_every`` iterations the L1 change over those
-    iterations is measured; the loop stops once it is below ``tol``.
+    iterations is measured; the loop stops once it is below ``tol`` and raises
+    if that takes more than ``max_iter`` iterations.
     """
     spark = star.fact.sparkSession
     checkpoint_root(spark)
@@ -81,45 +83,23 @@ def pagerank(
             snapshot = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
     store.close()
     names = star.player.where(F.col("id").isNotNull())
     return ranks.join(names, ranks["node"] == names["id"]).select(
         "username", F.col("p").alias("pagerank"))
 
 
-def connected_components(star: Star, check_every: int = 1, max_iter: int = 1000) -> DataFrame:
+def connected_components(star: Star) -> DataFrame:
     """``(username, component_id, component_size)`` over the who-played-whom graph.
 
-    Every player starts labelled with their own name; each round a player
-    takes the smallest label among itself and its opponents. Labels only
-    decrease and stop changing after at most the component diameter rounds,
-    when each holds the smallest name in the component.
+    ``component_id`` is the smallest name that a chain of games reaches.
     """
-    spark = star.fact.sparkSession
-    checkpoint_root(spark)
+    f = star.fact.where(F.col("white_id").isNotNull() | F.col("black_id").isNotNull())
     names = star.player.where(F.col("id").isNotNull())
-    f = star.fact.where(F.col("white_id").isNotNull() & F.col("black_id").isNotNull())
-    pairs = f.select("white_id", "black_id").distinct()
-    named = pairs.join(names.select(F.col("id").alias("white_id"), F.col("username").alias("a")), "white_id") \
-        .join(names.select(F.col("id").alias("black_id"), F.col("username").alias("b")), "black_id")
-    edges = named.select("a", "b").unionByName(named.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = f.select(F.explode(F.array("white_id", "black_id")).alias("id")).distinct().join(
-        names, "id").select(F.col("username").alias("v"), F.col("username").alias("label")).checkpoint()
-    store = IterationStore(spark, "components")
-    for _ in range(max_iter):
-        offered = labels.join(edges, labels["v"] == edges["a"]).select(
-            F.col("b").alias("v"), F.col("label").alias("offer"))
-        best = offered.groupBy("v").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        new = store.save(new)
-        changed = new.alias("n").join(labels.alias("o"), "v").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    store.close()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("username"), F.col("label").alias("component_id"), "component_size")
+    ends = f.select(F.coalesce("white_id", "black_id").alias("a"), F.coalesce("black_id", "white_id").alias("b"))
+    found = stored(components(ends.distinct(), "a", "b").join(names, F.col("node") == F.col("id")), "player-components")
+    groups = found.groupBy("component").agg(
+        F.min("username").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return found.join(groups, "component").select("username", "component_id", "component_size")

@@ -212,3 +212,22 @@ def _distinct_games_by(lichess: DataFrame, chess: DataFrame, attr: str) -> DataF
         chess.where(F.col("g").isNotNull()).withColumn("platform", F.lit("chessdotcom"))
     ).distinct()
     return games.groupBy("platform", attr).agg(F.count(F.lit(1)).alias("game_count"))
+
+
+def archive_fetch_queue(watch_list: DataFrame, listed: DataFrame, archives: DataFrame) -> DataFrame:
+    """``(player, archive_url, reason, last_fetched_at)`` of the archives that are due.
+
+    Active watched players' listed archives are due if they never landed
+    (``missing``), or last landed before their month was over (``open
+    month``), when games could still be added.
+    """
+    watched = watch_list.where("active and platform = 'chessdotcom'").select(
+        F.lower(F.trim("username")).alias("player")).distinct()
+    landed = archives.where("http_status = 200").groupBy("archive_url").agg(
+        F.max("fetched_at").alias("last_fetched_at"))
+    over = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
+    micros = F.unix_date(over).cast("bigint") * 86_400_000_000
+    reason = F.when(F.col("last_fetched_at").isNull(), "missing").when(
+        F.unix_micros("last_fetched_at") < micros, "open month")
+    return listed.join(watched, "player", "left_semi").join(landed, "archive_url", "left").select(
+        "player", "archive_url", reason.alias("reason"), "last_fetched_at").where("reason is not null")

@@ -1,7 +1,7 @@
 """Models over the star schema: game outcome prediction and player style clusters.
 
 Both use Spark MLlib estimators, so training is distributed over the
-feature rows; features are built with native expressions only.
+feature rows.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.context import stored
 from rookery.operators.players import player_sides
 from rookery.operators.reports import with_name
 from rookery.operators.star import Star
@@ -74,31 +76,31 @@ def outcome_classifier(star: Star, split: dt.datetime = DEFAULT_SPLIT) -> DataFr
     )
 
 
-def player_style_features(star: Star, buckets: int = 32) -> DataFrame:
-    """One fixed-length vector per player: shares of games per time class and opening.
+@F.udf(VectorUDT())
+def _sparse(size: int, places: list[int], values: list[float]):
+    return Vectors.sparse(size, places, values)
 
-    Openings are hashed into ``buckets`` slots and time classes into a
-    second block of ``buckets`` slots; each player's counts are divided by
-    their games. The per-player lists hold at most ``2 * buckets`` entries
-    however many games the player has.
+
+def player_style_features(star: Star) -> DataFrame:
+    """One sparse vector per player: shares of their games by opening and by time class.
+
+    Every opening and every time class is a feature of its own. A player's
+    entries are counted before they are put together, so a vector is as long
+    as the openings they play, however many games they have.
     """
     sides = player_sides(star.fact)
-    slots = sides.select(
-        "player_id",
-        F.explode(F.array(
-            F.pmod(F.hash(F.coalesce("opening_id", F.lit(""))), F.lit(buckets)),
-            F.pmod(F.hash(F.coalesce("time_class_id", F.lit(""))), F.lit(buckets)) + F.lit(buckets),
-        )).alias("slot"),
-    ).groupBy("player_id", "slot").agg(F.count(F.lit(1)).alias("n"))
-    per_player = slots.groupBy("player_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"),
-        (F.sum("n") / 2).alias("games"),
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(2 * buckets - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0)).cast("double")
-                        / F.col("games"))
-    return per_player.select("player_id", F.col("games").cast("bigint").alias("games"),
-                             array_to_vector(dense).alias("features"))
+    counts = stored(sides.select("player_id", F.explode(F.array(
+        F.concat(F.lit("opening "), F.coalesce("opening_id", F.lit(""))),
+        F.concat(F.lit("time class "), F.coalesce("time_class_id", F.lit(""))),
+    )).alias("feature")).groupBy("player_id", "feature").agg(F.count(F.lit(1)).alias("n")), "style-counts")
+    numbered = stored(counts.select("feature").distinct().select(
+        "feature", (F.row_number().over(Window.orderBy("feature")) - 1).alias("place")), "style-features")
+    size = numbered.count()
+    entries = counts.join(numbered, "feature").groupBy("player_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "n"))).alias("e"), (F.sum("n") / 2).alias("games"))
+    shares = F.transform("e", lambda x: x["n"] / F.col("games"))
+    return entries.select("player_id", F.col("games").cast("bigint").alias("games"),
+                          _sparse(F.lit(size), F.col("e.place"), shares).alias("features"))
 
 
 def player_style_clusters(star: Star, k: int = 8, seed: int = 7) -> DataFrame:

@@ -8,7 +8,7 @@ in a hundred landed twice as identical rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.timefmt import utc_instant_from_millis
@@ -19,6 +19,14 @@ from rookery.schemas import LICHESS_GAME, LICHESS_RAW_COLUMNS
 DOWNLOAD_KEY = ["source_url", "fetched_at", "line_no"]
 
 
+def parsed_game(line: str = "line") -> Column:
+    """The game on an export line; a line without a JSON object fails the job."""
+    game = F.from_json(line, LICHESS_GAME, {"mode": "FAILFAST"})
+    # A blank line parses to NULL instead of failing.
+    blank = F.raise_error(F.lit("an export line holds no game")).cast("string")
+    return F.coalesce(game, F.from_json(blank, LICHESS_GAME))
+
+
 def parse_lichess_lines(exports: DataFrame, distinct_lines: bool = True) -> DataFrame:
     """Parse export lines into one flat raw game per landed line.
 
@@ -36,14 +44,14 @@ def parse_lichess_lines(exports: DataFrame, distinct_lines: bool = True) -> Data
         lichess_export_user("source_url").alias("export_user"),
         "fetched_at",
         "line_no",
-        F.inline(F.array(F.from_json("line", LICHESS_GAME, {"mode": "FAILFAST"}))),
+        F.inline(F.array(parsed_game())),
     )
     return flatten_structs(parsed).select(*LICHESS_RAW_COLUMNS)
 
 
 def lichess_titles(exports: DataFrame) -> DataFrame:
     """(id, color, name, title) for every titled side of every landed line."""
-    game = exports.select(F.from_json("line", LICHESS_GAME, {"mode": "FAILFAST"}).alias("g"))
+    game = exports.select(parsed_game().alias("g"))
     return game.select(
         F.col("g.id").alias("id"),
         F.inline(F.array(

@@ -22,12 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import IterationStore, checkpoint_root
+from rookery.context import IterationStore, stored
 from rookery.operators.star import Star
 
-#: Key of the virtual reference player; real keys are 40-digit hex hashes.
-REFERENCE = "reference"
-
 
 def pair_results(star: Star) -> DataFrame:
     """``(i, j, n, w)``: games between ``i`` and ``j`` and ``i``'s score, both orders."""
@@ -41,37 +38,41 @@ def pair_results(star: Star) -> DataFrame:
     return both.groupBy("i", "j").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("s").alias("w"))
 
 
-def bradley_terry(star: Star, iterations: int = 25, tol: float = 1e-6, check_every: int = 5) -> DataFrame:
+def bradley_terry(star: Star, tol: float = 1e-8, max_cycles: int = 1000) -> DataFrame:
     """``(username, strength, log_strength, games)`` for every player with a scored game.
 
-    Stops when no log-strength moved more than ``tol`` over ``check_every``
-    updates, or after ``iterations`` updates.
+    Plain updates converge slowly where few games connect groups of players.
+    After every two updates, the log-strengths therefore jump ahead along the
+    way that these two went (squared extrapolation; Varadhan and Roland,
+    2008). The fit ends when an update moves no log-strength by more than
+    ``tol``, and raises if ``max_cycles`` jumps don't suffice.
     """
-    spark = star.fact.sparkSession
-    checkpoint_root(spark)
-    pairs = pair_results(star).checkpoint()
-    players = pairs.groupBy("i").agg(F.sum("w").alias("wins"), F.sum("n").alias("games"))
-    # One virtual win and loss against a reference of strength 1.
-    virtual = players.select("i", F.lit(REFERENCE).alias("j"), F.lit(2.0).alias("n"), F.lit(1.0).alias("w"))
-    pairs = pairs.unionByName(virtual).checkpoint()
-    wins = pairs.groupBy("i").agg(F.sum("w").alias("W")).checkpoint()
-    strength = wins.select("i", F.lit(1.0).alias("s")).checkpoint()
-    store = IterationStore(spark, "bradley-terry", keep=check_every + 1)
-    snapshot = strength
-    for step in range(1, iterations + 1):
-        sj = strength.select(F.col("i").alias("j"), F.col("s").alias("sj"))
-        denom = pairs.join(strength, "i").join(sj, "j", "left").select(
-            "i", (F.col("n") / (F.col("s") + F.coalesce("sj", F.lit(1.0)))).alias("d")
-        ).groupBy("i").agg(F.sum("d").alias("D"))
-        strength = store.save(wins.join(denom, "i").select("i", (F.col("W") / F.col("D")).alias("s")))
-        if step % check_every == 0:
-            delta = strength.alias("a").join(snapshot.alias("b"), "i").agg(
-                F.max(F.abs(F.log(F.col("a.s")) - F.log(F.col("b.s"))))).first()[0]
-            snapshot = strength
-            if delta is not None and delta < tol:
-                break
+    pairs = stored(pair_results(star), "strength-pairs")
+    players = stored(pairs.groupBy("i").agg(F.sum("w").alias("wins"), F.sum("n").alias("games")), "strength-players")
+    store = IterationStore(star.fact.sparkSession, "bradley-terry", keep=3)
+
+    def update(state: DataFrame, old: str, new: str) -> DataFrame:
+        other = state.select(F.col("i").alias("j"), F.exp(old).alias("sj"))
+        met = pairs.join(state.select("i", F.exp(old).alias("s")), "i").join(other, "j").groupBy("i").agg(
+            F.sum(F.col("n") / (F.col("s") + F.col("sj"))).alias("d"))
+        # The virtual win and loss against the reference of strength 1.
+        return state.join(players, "i").join(met, "i").select(
+            *state.columns, F.log((F.col("wins") + 1) / (F.col("d") + 2 / (F.exp(old) + 1))).alias(new))
+
+    state = players.select("i", F.lit(0.0).alias("x0"))
+    for _ in range(max_cycles):
+        steps = store.save(update(store.save(update(state, "x0", "x1")), "x1", "x2"))
+        first, turn = F.col("x1") - F.col("x0"), F.col("x2") - 2 * F.col("x1") + F.col("x0")
+        moved, way, bend = steps.agg(
+            F.max(F.abs(F.col("x2") - F.col("x1"))), F.sum(first * first), F.sum(turn * turn)).first()
+        if moved is None or moved <= tol:
+            break
+        reach = max(1.0, (way / bend) ** 0.5) if bend else 1.0
+        state = steps.select("i", (F.col("x0") + 2 * reach * first + reach * reach * turn).alias("x0"))
+    else:
+        raise RuntimeError(f"strengths still change by more than {tol} after {max_cycles} cycles")
     store.close()
     names = star.player.where(F.col("id").isNotNull())
-    return strength.join(players.select("i", "games"), "i").join(names, F.col("i") == F.col("id")).select(
-        "username", F.col("s").alias("strength"), F.log("s").alias("log_strength"),
+    return steps.join(players, "i").join(names, F.col("i") == F.col("id")).select(
+        "username", F.exp("x2").alias("strength"), F.col("x2").alias("log_strength"),
         F.col("games").cast("bigint").alias("games"))

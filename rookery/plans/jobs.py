@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.context import checkpoint_root, new_work_dir
+from rookery.context import new_work_dir, stored
 from rookery.functions.pgn import register_pgn_functions
 from rookery.operators import landing_reports as lr
 from rookery.operators import players as pl
@@ -69,15 +69,12 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
 def _star(spark: SparkSession, landing_dir: str) -> Star:
     """The star over everything landed, for reports.
 
-    The kept rows (one per game, names included) are checkpointed into the
-    session's checkpoint folder once, so a report that reads the fact and a
-    dimension parses and deduplicates the payloads a single time instead of
-    once per side of its join. Production reports read a stored star instead
-    (see :func:`stored_star`).
+    The kept rows (one per game, names included) are stored once as Parquet,
+    so a report parses the payloads a single time and then reads only the
+    columns it needs. Production reports read a stored star instead (see
+    :func:`stored_star`).
     """
-    checkpoint_root(spark)
-    kept = build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept.checkpoint()
-    return star_from_kept(kept)
+    return star_from_kept(stored(build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept, "star-kept"))
 
 
 # ------------------------------------------------------------- ingest --
@@ -183,12 +180,24 @@ def variant_popularity(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ staging --
 
-def chessdotcom_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return build.chessdotcom_staging(_landing(spark, landing_dir))
+def chessdotcom_staging(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store the chessdotcom staging table and return it."""
+    return run_staging(spark, landing_dir, out or new_work_dir(spark, "staging"), "chessdotcom")
 
 
-def lichess_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return build.lichess_staging(_landing(spark, landing_dir))
+def lichess_staging(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store the lichess staging table and return it."""
+    return run_staging(spark, landing_dir, out or new_work_dir(spark, "staging"), "lichess")
+
+
+def staging_tables_store(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store both staging tables; returns how many games each holds and when they ended."""
+    out = out or new_work_dir(spark, "staging")
+    held = [run_staging(spark, landing_dir, out, platform).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("game_end_time").alias("first_game_end_time"),
+        F.max("game_end_time").alias("last_game_end_time")).select(F.lit(platform).alias("platform"), "*")
+        for platform in ("chessdotcom", "lichess")]
+    return held[0].union(held[1])
 
 
 def run_staging(spark: SparkSession, landing_dir: str, out: str, platform: str) -> DataFrame:
@@ -210,14 +219,23 @@ def dedup_counts_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return dedup_counts(b.keyed, b.kept)
 
 
-def game_key_quality_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_key_quality_checks(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
     """Both game-key checks on games deduplicated before NULL keys are removed.
 
-    The rows are returned as data; :func:`rookery.operators.quality.enforce`
-    turns a failed row into an error where a job must stop on it.
+    The two rows are stored and returned. Pass them to
+    :func:`rookery.operators.quality.enforce` to stop a job on a failed check.
     """
+    out = out or new_work_dir(spark, "checks")
     b = build.star_build(_landing(spark, landing_dir), for_fact_only=True)
-    return key_checks(dedup_games(b.keyed))
+    write_table(key_checks(dedup_games(b.keyed)), out, "reports/game_key_checks", mode="overwrite")
+    return read_table(spark, out, "reports/game_key_checks")
+
+
+def archive_fetch_queue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The monthly archives that the next download must fetch, and why."""
+    land = _landing(spark, landing_dir)
+    return lr.archive_fetch_queue(land.watch_list, expand_archive_index(land.chessdotcom_index),
+                                  land.chessdotcom_archives)
 
 
 def save_star(star: Star, out: str, quarantine: DataFrame | None = None) -> None:

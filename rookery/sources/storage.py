@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rookery.schemas import (
     ARCHIVE_RAW_COLUMNS,
@@ -78,9 +78,13 @@ def write_raw(df: DataFrame, root: str, platform: str) -> None:
 def read_raw(spark: SparkSession, root: str, platform: str) -> DataFrame:
     """Scan a platform's stored raw games, columns in their raw order."""
     path = table_path(root, f"raw/{platform}")
-    df = spark.read.option("basePath", path).parquet(path)
+    # Folder names are text: a player called 007 must not be read as a number.
+    found = spark.read.parquet(path).schema
+    declared = StructType([StructField(f.name, StringType()) if f.name in ("export_user", "player") else f
+                           for f in found])
+    df = spark.read.schema(declared).parquet(path)
     cols = LICHESS_RAW_COLUMNS if platform == "lichess" else ARCHIVE_RAW_COLUMNS
-    casts = {"year": "int", "month": "int", "export_user": "string", "player": "string"}
+    casts = {"year": "int", "month": "int"}
     return df.select(*[
         (F.col(f"`{c}`").cast(casts[c]) if c in casts else F.col(f"`{c}`")).alias(c)
         for c in cols

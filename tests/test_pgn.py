@@ -15,6 +15,10 @@ CASES = [
         "Game drawn by agreement", None, "1. e4 e5",
     ),
     ('[Event "Live"]\n[Termination "said \\"gg\\""]\n\n*', 'said \\"gg\\"', None, None),
+    ('[Event ""]\n[Termination ""]\n[ECOUrl ""]\n\n1. e4 *', "", None, "1. e4"),
+    ('[Event "' + "x\\\\" * 50_000 + '"]\n[Termination "' + "long " * 20_000 + '"]\n\n1. e4 *',
+     "long " * 20_000, None, "1. e4"),
+    ("".join(f'[Tag{i} "v"]\n' for i in range(1000)) + "\n1. e4 *", None, None, "1. e4"),
     ("not a pgn", None, None, None),
     ("", None, None, None),
     (None, None, None, None),
