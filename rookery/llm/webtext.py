@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.context import stored
 from rookery.llm.batches import map_columns
 
 #: Elements whose content is never text of the page.
@@ -179,8 +180,9 @@ def nearest_pages(lines: DataFrame) -> DataFrame:
         lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("folder")))).alias("f"),
     ).select("row", "path", "hashes", "f.*")
     page = F.struct("path", "hashes")
-    offers = folders.groupBy("depth", "folder").agg(F.min(page).alias("first"), F.max(page).alias("last")).where(
-        F.col("first.path") != F.col("last.path"))
+    # Stored, so that Spark knows its size and a site with very many pages need not meet in one task.
+    offers = stored(folders.groupBy("depth", "folder").agg(F.min(page).alias("first"), F.max(page).alias("last")).where(
+        F.col("first.path") != F.col("last.path")), "page-folders")
     other = F.when(F.col("path") != F.col("first.path"), F.col("first.hashes")).otherwise(F.col("last.hashes"))
     return folders.drop("hashes").join(offers, ["depth", "folder"]).groupBy("row").agg(
         F.max_by(other, "depth").alias("other"))
@@ -200,7 +202,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     def read(rows, paths, texts):
         yield {"row": rows, "path": paths, "hashes": [_hashes(lines_of(t)) for t in texts]}
 
-    lines = map_columns(numbered.select("row", _url_path(url), page), read, "row long, path string, hashes array<long>")
+    lines = stored(map_columns(numbered.select("row", _url_path(url), page), read,
+                               "row long, path string, hashes array<long>"), "page-lines")
     other = nearest_pages(lines.dropDuplicates(["row"]))
 
     def extract(keys, urls, texts, others):
