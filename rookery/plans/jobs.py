@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.context import new_work_dir, stored
-from rookery.functions.pgn import register_pgn_functions
+from rookery.functions.pgn import pgn_opening, pgn_tag, register_pgn_functions
+from rookery.operators import games as gm
 from rookery.operators import landing_reports as lr
 from rookery.operators import players as pl
 from rookery.operators import learn
@@ -66,15 +67,21 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
     return Landing.read(spark, landing_dir)
 
 
+def _kept(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One staging row per game landed, names included.
+
+    They are stored once as Parquet, so a report parses the payloads a single
+    time and then reads only the columns it needs.
+    """
+    return stored(build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept, "star-kept")
+
+
 def _star(spark: SparkSession, landing_dir: str) -> Star:
     """The star over everything landed, for reports.
 
-    The kept rows (one per game, names included) are stored once as Parquet,
-    so a report parses the payloads a single time and then reads only the
-    columns it needs. Production reports read a stored star instead (see
-    :func:`stored_star`).
+    Production reports read a stored star instead (see :func:`stored_star`).
     """
-    return star_from_kept(stored(build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept, "star-kept"))
+    return star_from_kept(_kept(spark, landing_dir))
 
 
 # ------------------------------------------------------------- ingest --
@@ -399,6 +406,48 @@ def sql_views_registration(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(parts))
 
 
+# -------------------------------------------------------- whole games --
+
+def game_moves_table(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store every game's moves, one row per ply with the player's clock, and return them."""
+    out = out or new_work_dir(spark, "moves")
+    write_table(gm.game_moves(_kept(spark, landing_dir)), out, "moves", mode="overwrite")
+    return read_table(spark, out, "moves")
+
+
+def opening_explorer_tree(spark: SparkSession, landing_dir: str, min_games: int = 10) -> DataFrame:
+    """Every line of play that at least ``min_games`` games begin with, and their results."""
+    return gm.opening_explorer(_kept(spark, landing_dir), min_games)
+
+
+def player_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each player's sittings, with results and rating change."""
+    return gm.player_sessions(gm.typed_games(_kept(spark, landing_dir)))
+
+
+def opening_dimension_extended(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store the openings with ECO codes and a name that both sites share, and return them."""
+    out = out or new_work_dir(spark, "openings")
+    land = _landing(spark, landing_dir)
+    coded = build.lichess_raw(land, distinct_lines=False).select(
+        F.col("opening_name").alias("opening"), F.col("opening_eco").alias("eco"), F.col("id").alias("game"),
+    ).union(build.chessdotcom_raw(land).select(pgn_opening("pgn"), pgn_tag("pgn", "ECO"), "url"))
+    openings = gm.extended_openings(_star(spark, landing_dir).opening, coded)
+    write_table(openings, out, "dim/opening_extended", mode="overwrite")
+    return read_table(spark, out, "dim/opening_extended")
+
+
+def game_bank_pgn_export(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Write all games as PGN text files below ``out`` and return the text of each.
+
+    The files lie under ``export/pgn``, an empty line between games.
+    """
+    out = out or new_work_dir(spark, "pgn")
+    texts = stored(gm.pgn_text(gm.typed_games(_kept(spark, landing_dir))), "pgn-texts")
+    texts.select("pgn").write.mode("overwrite").text(table_path(out, "export/pgn"))
+    return texts
+
+
 # ------------------------------------------------------------ reports --
 
 def most_popular_openings(spark: SparkSession, landing_dir: str) -> DataFrame:
