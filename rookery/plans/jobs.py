@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -50,6 +51,7 @@ from rookery.plans import build
 from rookery.schemas import DIMENSIONS
 from rookery.sources.landing import Landing
 from rookery.sources.storage import (
+    empty_partitions,
     path_exists,
     read_fact,
     read_raw,
@@ -101,15 +103,21 @@ def chessdotcom_archive_ingest(spark: SparkSession, landing_dir: str, out: str |
     """Store the well-formed games of every archive download in use, by player and month.
 
     Malformed elements are stored apart under ``quarantine/archive_elements``.
-    Returns the stored raw games.
+    An archive whose latest download holds no games loses those stored
+    earlier. Returns the stored raw games.
     """
     out = out or new_work_dir(spark, "chessdotcom-ingest")
     land = _landing(spark, landing_dir)
-    elements = archive_elements(
-        downloads_in_use(land.chessdotcom_archives, expand_archive_index(land.chessdotcom_index))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    used = downloads_in_use(land.chessdotcom_archives, expand_archive_index(land.chessdotcom_index))
+    elements = archive_elements(used).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_raw(raw_games_from_elements(elements), out, "chessdotcom")
+        games = raw_games_from_elements(elements)
+        write_raw(games, out, "chessdotcom")
+        held = read_raw(spark, out, "chessdotcom")
+        emptied = held.select("player", "year", "month", "archive_url").distinct().join(
+            used.select("archive_url"), "archive_url", "left_semi").join(
+            games.select("archive_url").distinct(), "archive_url", "left_anti")
+        empty_partitions(held, table_path(out, "raw/chessdotcom"), emptied.select("player", "year", "month"))
         write_table(quarantined_elements(elements), out, "quarantine/archive_elements", mode="overwrite")
     finally:
         elements.unpersist()
@@ -308,6 +316,9 @@ def load_star_increment(
 ) -> None:
     """Add games not yet stored below ``out`` from one view of the landing zone.
 
+    Only downloads that no earlier run has loaded are parsed: the games of the
+    others are stored already.
+
     Order makes the run safe to repeat or restart: dimension rows first (only
     ids not yet stored, NULL matching NULL), then fact rows whose game id is
     not yet stored, then the record of the downloads this run saw. A rerun
@@ -315,7 +326,7 @@ def load_star_increment(
     adds exactly what is missing. Both key checks are enforced on the stored
     fact afterwards.
     """
-    b = build.star_build(landing, for_fact_only=True)
+    b = build.star_build(_not_loaded(spark, landing, out), for_fact_only=True)
     fact_path = table_path(out, "game")
     kept = b.kept
     if path_exists(spark, fact_path):
@@ -336,6 +347,21 @@ def load_star_increment(
     enforce(key_checks(read_fact(spark, out)))
 
 
+def _not_loaded(spark: SparkSession, landing: Landing, out: str) -> Landing:
+    """The landed payloads without the downloads that runs recorded below ``out``."""
+    if not path_exists(spark, table_path(out, "loads")):
+        return landing
+
+    def new(rows: DataFrame, source: str, url: str) -> DataFrame:
+        loaded = read_table(spark, out, "loads").where(F.col("source") == source)
+        return rows.join(loaded.select(F.col("url").alias(url), "fetched_at").distinct(), [url, "fetched_at"], "left_anti")
+
+    # The latest download is chosen before loaded ones go, or an older one would take its place.
+    used = downloads_in_use(landing.chessdotcom_archives, expand_archive_index(landing.chessdotcom_index))
+    return replace(landing, lichess_exports=new(landing.lichess_exports, "lichess_exports", "source_url"),
+                   chessdotcom_archives=new(used, "chessdotcom_archives", "archive_url"))
+
+
 def _record_downloads(spark: SparkSession, landing: Landing, out: str, run_id: str) -> None:
     seen = landing.lichess_exports.select(
         F.lit("lichess_exports").alias("source"), F.col("source_url").alias("url"), "fetched_at"

@@ -14,10 +14,13 @@ One path map serves every job:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rookery.context import stored as kept_aside
 from rookery.schemas import (
     ARCHIVE_RAW_COLUMNS,
     FACT,
@@ -117,6 +120,26 @@ def write_fact(df: DataFrame, root: str, mode: str = "append") -> None:
        .parquet(table_path(root, "game")))
 
 
+def empty_partitions(stored: DataFrame, path: str, partitions: DataFrame) -> None:
+    """Leave no rows of ``stored``, a table at ``path``, in the given partition folders.
+
+    A dynamic overwrite replaces only partitions that get rows. ``partitions``
+    holds the partition columns, in order, of those that lose all of theirs.
+    """
+    nothing = stored.drop(*partitions.columns).limit(0)
+    # Stored first, since the list may come from files that are replaced here.
+    for row in kept_aside(partitions.distinct(), "emptied-partitions").toLocalIterator():
+        folders = [f"{name}={_folder_value(value)}" for name, value in row.asDict().items()]
+        nothing.write.mode("overwrite").parquet("/".join([path, *folders]))
+
+
+def _folder_value(value) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """Scan the stored fact; partition columns are recovered from the layout.
 
