@@ -5,11 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+def row_mark(docs: DataFrame, key: str, text: str) -> Column:
+    """A number that tells rows of ``docs`` apart even where keys are NULL or repeat."""
+    return F.xxhash64(docs[key], docs[text], docs[key].isNull())
+
+
+def without(docs: DataFrame, marks: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_mark` is not in the column ``mark`` of ``marks``."""
+    return docs.join(marks, row_mark(docs, key, text) == marks["mark"], "left_anti")
+
+
 def map_columns(df: DataFrame, fn: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``fn`` to the columns of each Arrow batch of ``df``.
 

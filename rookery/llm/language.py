@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.context import stored
-from rookery.llm.batches import map_columns
+from rookery.llm.batches import map_columns, row_mark, without
 from rookery.llm.vocabulary import slices
 
 UNDETERMINED = "und"
@@ -199,6 +199,10 @@ def identify(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text
 
 
 def keep_identified(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is undetermined. Rows with a NULL key stay."""
-    rejected = identify(docs, net, key, text).where(F.col("lang_pred") == UNDETERMINED).select(key).distinct()
-    return docs.join(stored(rejected, "language-rejected"), key, "left_anti").select(docs.columns)
+    """``docs`` without the rows whose language is undetermined.
+
+    Each row is judged by its own text, also where keys are NULL or repeat.
+    """
+    marked = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"))
+    rejected = identify(marked, net, "mark", "text").where(F.col("lang_pred") == UNDETERMINED).select("mark")
+    return without(docs, stored(rejected.distinct(), "language-rejected"), key, text)

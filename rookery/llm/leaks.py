@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.context import stored
-from rookery.llm.batches import map_columns
+from rookery.llm.batches import map_columns, row_mark, without
 
 GRAM = 8
 #: One edit is allowed for so many characters of an item.
@@ -177,6 +177,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
 def remove_leaked(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                   item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no passage of any item, those with a NULL key included."""
-    leaks = find_leaks(docs, items, key, text, item_key, item_text)
-    return docs.join(stored(leaks.select(key).distinct(), "leaked-keys"), key, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no passage of any item.
+
+    Each row is judged by its own text, also where keys are NULL or repeat.
+    """
+    marked = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"))
+    leaks = find_leaks(marked, items, "mark", "text", item_key, item_text)
+    return without(docs, stored(leaks.select("mark").distinct(), "leaked-rows"), key, text)

@@ -9,6 +9,7 @@ bounded-error matching decides there and gives the span and its edits.
 
 from __future__ import annotations
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +87,18 @@ def scan(text: bytes | None, notices: list[Notice]) -> dict:
         needle = f" {phrase} ".encode()
         at = line.find(needle)
         while at >= 0:
-            starts.append(line.count(b" ", 0, at))
+            starts.append(at)
             base.add(label)
             at = line.find(needle, at + 1)
     score = 1.0 if starts else 0.0
-    for notice in notices:
-        for start, end, edits in notice.spans(line):
-            spans.append({"label": notice.label, "first_word": line.count(b" ", 0, start + 1) - 1,
-                          "end_word": line.count(b" ", 0, end - 1), "edits": edits})
-            score = max(score, 1 - edits / notice.size)
+    found = [(notice, *span) for notice in notices for span in notice.spans(line)]
+    if starts or found:
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+        starts = np.searchsorted(spaces, starts).tolist()
+    for notice, start, end, edits in found:
+        spans.append({"label": notice.label, "first_word": int(np.searchsorted(spaces, start + 1)) - 1,
+                      "end_word": int(np.searchsorted(spaces, end - 1)), "edits": edits})
+        score = max(score, 1 - edits / notice.size)
     return {
         "n_words": len(words), "n_base": len(starts),
         "first_word": min(starts, default=None), "last_word": max(starts, default=None),

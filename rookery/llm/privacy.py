@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 
 import numpy as np
 import xxhash
@@ -84,7 +85,13 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Words near each entity, with hashes of the entity and the word."""
-    covered = [(a, b) for _, a, b in spans]
+    starts, ends = [], []
+    for _, a, b in spans:
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     result = []
     for kind, start, end in spans:
         name = text[start:end].lower() if kind == "email" else _digits(text[start:end]) + kind
@@ -101,7 +108,8 @@ def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
             after = [m.span() for m in _WORD.finditer(text, end, stop)][:None if stop == len(text) else -1][:BESIDE]
             reach *= 2
         for a, b in before + after:
-            if not any(a < y and x < b for x, y in covered):
+            last = bisect_left(starts, b) - 1
+            if last < 0 or ends[last] <= a:
                 word = text[a:b].encode("utf-8", "surrogatepass").lower()
                 result.append({"entity": _signed_hash(name.encode("utf-8", "surrogatepass")),
                                "term": _signed_hash(word), "start": a, "end": b})

@@ -120,7 +120,10 @@ def choose_cutoffs(held_out: DataFrame, stratum: str, false_rejection: float = 0
         F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("rejected"))
     strata = F.size(F.collect_set(F.coalesce("stratum", F.lit(""))).over(Window.partitionBy(F.lit(0))))
     level = F.lit(error) / (strata * len(RULES))
-    passes = binomial_tail(F.col("rejected"), F.col("n"), false_rejection / len(RULES)) <= level
+    rate = false_rejection / len(RULES)
+    # With more rejected than the rate allows on average, no test can pass, and long sums are spared.
+    passes = F.when(F.col("rejected") < rate * F.col("n"),
+                    binomial_tail(F.col("rejected"), F.col("n"), rate) <= level).otherwise(False)
     so_far = Window.partitionBy("stratum", "rule").orderBy("strictness")
     return counts.withColumn("passes", passes).withColumn("all_pass", F.min("passes").over(so_far)).where(
         "all_pass").groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))

@@ -84,7 +84,7 @@ def place(docs: DataFrame, tree: Tree, column: str = "shard", key: str = "doc_id
             .withColumn(column, _chosen(F.col(rack), shards)).drop(region, rack))
 
 
-def number_within_shards(docs: DataFrame, column: str = "shard", key: str = "doc_id") -> DataFrame:
+def number_within_shards(docs: DataFrame, column: str = "shard") -> DataFrame:
     """``docs`` with ``slot``, which counts the rows of each shard from 0 without gaps.
 
     A column of that name is replaced.
@@ -94,7 +94,7 @@ def number_within_shards(docs: DataFrame, column: str = "shard", key: str = "doc
     holds a whole shard.
     """
     docs = docs.drop("slot")
-    part = F.pmod(F.xxhash64(key), F.lit(PARTS))
+    part = F.pmod(F.xxhash64(*docs.columns), F.lit(PARTS))
     sizes = docs.groupBy(F.col(column).alias("in"), part.alias("at")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("in").orderBy("at").rowsBetween(-PARTS, -1))
     starts = sizes.select("in", "at", F.coalesce(before, F.lit(0)).alias("start"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.context import stored
-from rookery.llm.batches import map_columns
+from rookery.llm.batches import map_columns, row_mark, without
 from rookery.operators.components import components
 
 HASH_SEED = 42
@@ -153,14 +153,17 @@ def keep_one_per_group(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest key.
 
-    Of rows that repeat a key one stays. Rows with a NULL key all stay.
+    A NULL key is the smallest. Different texts under one key are documents of
+    their own; of rows that repeat both key and text one stays.
     """
-    groups = stored(near_duplicate_groups(docs, shingle_words, max_bits, key, text), "simhash-groups")
-    removed = stored(groups.where(F.col(key) > F.col("component_id")).select(key).distinct(), "simhash-removed")
-    repeated = stored(groups.groupBy(key).count().where(f"count > 1 and `{key}` is not null").select(key),
+    marked = docs.select(F.struct(F.col(key).alias("key"), row_mark(docs, key, text).alias("mark")).alias("row"),
+                         F.col(text).alias("text"))
+    groups = stored(near_duplicate_groups(marked, shingle_words, max_bits, "row", "text").select(
+        "row.mark", (F.col("row") != F.col("component_id")).alias("later")), "simhash-groups")
+    kept = without(docs, stored(groups.where("later").select("mark").distinct(), "simhash-removed"), key, text)
+    repeated = stored(groups.where("not later").groupBy("mark").count().where("count > 1").select("mark"),
                       "simhash-repeated")
-    kept = docs.join(removed, key, "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, key, "left_anti").select(docs.columns).union(
-        kept.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key]))
+    return without(kept, repeated, key, text).union(
+        kept.join(repeated, row_mark(kept, key, text) == repeated["mark"], "left_semi").dropDuplicates([key, text]))

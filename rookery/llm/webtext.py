@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -73,7 +74,7 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
     Elements that are left open end with the element around them.
     """
     page = page or ""
-    lines, text, stack, at, standing = [], [], [], 0, OPEN
+    lines, text, stack, opened, at, standing = [], [], [], Counter(), 0, OPEN
 
     def close_line():
         line = " ".join(html.unescape("".join(text)).split())
@@ -91,12 +92,13 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
         if name not in INLINE:
             close_line()
         if piece["end"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    if stack[depth][1] != standing:
+            while opened[name]:
+                inner, outer = stack.pop()
+                opened[inner] -= 1
+                if inner == name:
+                    if outer != standing:
                         close_line()
-                    standing = stack[depth][1]
-                    del stack[depth:]
+                    standing = outer
                     break
         elif name in SILENT:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -106,6 +108,7 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
             if inner != standing:
                 close_line()
             stack.append((name, standing))
+            opened[name] += 1
             standing = inner
     text.append(page[at:])
     close_line()

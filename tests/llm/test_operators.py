@@ -55,6 +55,24 @@ def test_fingerprints_and_groups(spark, odd):
     assert sorted(r.doc_id for r in kept) == sorted(set(first))
 
 
+def test_stages_judge_rows_with_null_and_repeated_keys_by_their_text(spark):
+    rng = random.Random(5)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(4)]
+    rows = [(None, prose[0]), (None, prose[1]), (None, "12 !"), (7, prose[1]), (7, prose[2]), (7, prose[2]), (7, None),
+            (8, prose[3]), (9, prose[2])]
+    docs = spark.createDataFrame([(k, t, "en", "m") for k, t in rows], "doc_id long, text string, lang string, mark string")
+    texts = lambda df: sorted((-1 if r.doc_id is None else r.doc_id, r.text or "") for r in df.collect())
+
+    net = language.train(prose, ["en"] * 4, epochs=1)
+    assert texts(language.keep_identified(docs, net)) == texts(docs.where("text is not null and text != '12 !'"))
+    items = spark.createDataFrame([(0, prose[1])], "item_id long, text string")
+    assert texts(leaks.remove_leaked(docs, items)) == sorted(
+        (-1 if k is None else k, t or "") for k, t in rows if t != prose[1])
+    assert texts(simhash.keep_one_per_group(docs)) == sorted(
+        [(-1, prose[0]), (-1, prose[1]), (-1, "12 !"), (7, prose[2]), (7, ""), (8, prose[3])])
+    assert simhash.keep_one_per_group(docs).columns == docs.columns
+
+
 @pytest.mark.parametrize("crowded", [4096, 3])
 def test_links_connect_all_close_fingerprints(spark, crowded):
     rng = random.Random(8)
@@ -215,6 +233,16 @@ def test_private_data_and_telling_words(spark):
     assert texts_and(clean, "t")[0] == "write to <email> now" and "Zebulon" not in texts_and(clean, "t")[80]
 
 
+def test_texts_full_of_findings_take_little_time():
+    mails = " ".join(f"a{i}@b.example word" for i in range(20_000))
+    # Three words stand near each address on either side, fewer at both ends of the text.
+    assert len(privacy.beside(mails, privacy.entities(mails))) == 20_000 * 6 - 9
+    notices = [licences.Notice(*x) for x in licences.NOTICES.items()]
+    found = licences.scan(b"mit license " * 50_000, notices)
+    assert (found["n_base"], found["last_word"]) == (50_000, 99_998)
+    assert webtext.lines_of("<p>x</b>" * 50_000)[-1] == ("x", webtext.OPEN)
+
+
 def test_page_text(spark):
     article = ("<html><head><title>T</title></head><body><header>Site</header><nav><a>Home</a></nav>"
                "<article><h1>A  &amp;\n b</h1><p>One<b>two</b><br><p>Three</p><div class='comments'>Nice!</div>"
