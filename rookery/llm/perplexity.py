@@ -3,9 +3,8 @@
 Words and word pairs of the training texts are counted by Spark. The filter
 stores each of them once for every power of two that its count reaches, so a
 count is read back, to the nearest power, by asking for one power after the
-other until the filter says no. It has a fixed size and is sent to all
-executors. Rare n-grams are left out of it if it would overflow; the model
-then treats them as unseen.
+other until the filter says no. Every n-gram is stored, however rare, and the
+filter grows with their number. It is sent to all executors.
 
 The probability of a word is the share of its pair among the words that
 followed the one before, smoothed by the word's own frequency.
@@ -17,6 +16,7 @@ looked up in a bounded table on the executors; the few rare ones are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,12 @@ from rookery.llm.vocabulary import WordHashes, slices, words_of
 
 #: The token that ends every text. No word holds a line break.
 END = b"\n"
-#: The filter has two to the power of this many bits: 32 MB.
-FILTER_BITS = 28
-#: Bits of the filter in one block. All bits of an n-gram lie in one block.
-BLOCK_BITS = 19
+#: The filter has two to the power of this many blocks. All bits of an n-gram lie in one block.
+BLOCKS = 13
+#: Bits of a block with few n-grams, in which answers are hardly ever wrong.
+LEAST_BITS = 1 << 15
 PROBES = 5
-BITS_PER_ENTRY = 8
+BITS_PER_ENTRY = 12
 #: Frequent words whose exact counts every executor holds.
 FREQUENT = 1 << 20
 #: Weight of a word's own frequency against what followed the word before.
@@ -64,12 +64,38 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return _mix(before * _A ^ tokens)
 
 
+def level(n: Column) -> Column:
+    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
+    return F.length(F.bin(n))
+
+
+def _places(gram: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+    """Places within its block, of ``size`` bits, of the bits that say ``gram`` has reached ``level``."""
+    drawn = _mix(gram + np.uint64(level * int(_A) % (1 << 64)))
+    step, half = drawn >> np.uint64(32) | np.uint64(1), np.uint64(32)
+    for i in range(PROBES):
+        yield ((drawn + np.uint64(i) * step & np.uint64((1 << 32) - 1)) * size >> half).astype(np.int64)
+
+
+def filled_block(gram: np.ndarray, n: np.ndarray) -> bytes:
+    """The block that holds the n-grams ``gram`` with counts ``n``, as large as they need."""
+    levels = np.frexp(n)[1]
+    size = max(LEAST_BITS, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
+    bits = np.zeros(size, bool)
+    for k in range(1, int(levels.max(initial=0)) + 1):
+        for place in _places(gram[levels >= k], k, np.uint64(size)):
+            bits[place] = True
+    return np.packbits(bits).tobytes()
+
+
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(pair, gram, n)``: exact counts of all words and word pairs, by hash.
+    """``(gram, n, bits)``: exact counts of all words, and the filter's blocks.
 
-    Each batch sends one row for each of its n-grams, so none is hot.
+    Rows of words have no ``bits``; rows of blocks have no ``n``, and ``gram``
+    is the block's number. Each batch of texts sends one row for each of its
+    n-grams, so none is hot, and one task counts all that fall into a block.
     """
-    def run(texts):
+    def split(texts):
         memo = WordHashes()
         for part in slices(texts):
             tokens, _ = token_hashes(texts[part], memo)
@@ -77,78 +103,78 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
                 gram, n = np.unique(hashes, return_counts=True)
                 yield {"pair": np.full(len(gram), pair), "gram": gram.view(np.int64), "n": n}
 
-    counted = map_columns(docs.select(F.col(text).cast("binary")), run, "pair boolean, gram long, n long")
-    return counted.repartition("pair", "gram").groupBy("pair", "gram").agg(F.sum("n").alias("n"))
+    def finish(held):
+        block, pair, gram, n = map(np.concatenate, zip(*held))
+        sums = []
+        for kind in (~pair, pair):
+            own, at = np.unique(gram[kind], return_inverse=True)
+            sums.append((own, np.bincount(at, n[kind], len(own)).astype(np.int64)))
+        (words, times), (pairs, together) = sums
+        bits = filled_block(np.concatenate([words, pairs]).view(np.uint64), np.concatenate([times, together]))
+        return pa.RecordBatch.from_arrays([
+            pa.array([*words, block[0]], pa.int64()), pa.array([*times, None], pa.int64()),
+            pa.array([None] * len(words) + [bits], pa.binary())], ["gram", "n", "bits"])
 
+    def run(batches):
+        held = []
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            cuts = [0, *(np.flatnonzero(np.diff(columns[0])) + 1), len(columns[0])]
+            for a, b in zip(cuts, cuts[1:]):
+                if held and a < b and held[0][0][0] != columns[0][a]:
+                    yield finish(held)
+                    held = []
+                if a < b:
+                    held.append([c[a:b] for c in columns])
+        if held:
+            yield finish(held)
 
-def level(n: Column) -> Column:
-    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
-    return F.length(F.bin(n))
+    counted = map_columns(docs.select(F.col(text).cast("binary")), split, "pair boolean, gram long, n long")
+    return counted.select(F.shiftrightunsigned("gram", 64 - BLOCKS).alias("block"), "pair", "gram", "n").repartition(
+        "block").sortWithinPartitions("block").mapInArrow(run, "gram long, n long, bits binary")
 
 
-def _places(gram: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Places within its block of the bits that say ``gram`` has reached ``level``."""
-    drawn = _mix(gram + np.uint64(level * int(_A) % (1 << 64)))
-    step = drawn >> np.uint64(40) | np.uint64(1)
-    for i in range(PROBES):
-        yield (drawn + np.uint64(i) * step & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+@dataclass
+class Filter:
+    """All blocks in a row; ``start`` and ``size`` say where each begins, in bytes, and its bits."""
 
+    table: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
-def _block(gram: np.ndarray) -> np.ndarray:
-    return (gram >> np.uint64(64 - FILTER_BITS + BLOCK_BITS)).astype(np.int64)
 
+def join_blocks(blocks: DataFrame) -> Filter:
+    """The filter from ``(gram, bits)``; blocks come to the driver one part of the table after the other."""
+    # A block without n-grams is the empty byte at the start.
+    parts, end = [np.zeros(1, np.uint8)], 1
+    start, size = np.zeros(1 << BLOCKS, np.int64), np.full(1 << BLOCKS, 8, np.uint64)
+    for r in blocks.select("gram", "bits").toLocalIterator():
+        start[r.gram], size[r.gram] = end, 8 * len(r.bits)
+        parts.append(np.frombuffer(r.bits, np.uint8))
+        end += len(r.bits)
+    return Filter(np.concatenate(parts), start, size)
 
-def build_filter(ngrams: DataFrame) -> np.ndarray:
-    """The filter's blocks, one row of bytes each, from ``(gram, n)``.
 
-    Tasks fill the blocks; the driver only lines up the finished ones.
-    """
-    def run(batches):
-        at, bits = None, None
-        for batch in batches:
-            blocks, grams, levels = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                if at != blocks[a]:
-                    if at is not None:
-                        yield pa.RecordBatch.from_pydict({"block": [at], "bits": [np.packbits(bits).tobytes()]})
-                    at, bits = int(blocks[a]), np.zeros(1 << BLOCK_BITS, bool)
-                for k in range(1, int(levels[a:b].max()) + 1):
-                    for place in _places(grams[a:b][levels[a:b] >= k].view(np.uint64), k):
-                        bits[place] = True
-        if at is not None:
-            yield pa.RecordBatch.from_pydict({"block": [at], "bits": [np.packbits(bits).tobytes()]})
-
-    block = F.shiftrightunsigned("gram", 64 - FILTER_BITS + BLOCK_BITS)
-    rows = ngrams.select(block.alias("block"), "gram", level(F.col("n")).alias("level"))
-    filled = rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "block long, bits binary")
-    table = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for r in filled.collect():
-        table[r.block] = np.frombuffer(r.bits, np.uint8)
-    return table
-
-
-def estimated_counts(table: np.ndarray, gram: np.ndarray) -> np.ndarray:
+def estimated_counts(known: Filter, gram: np.ndarray) -> np.ndarray:
     """Each n-gram's count as the filter remembers it: the middle of its power's range, or 0."""
     found, left, reached = np.zeros(len(gram)), np.arange(len(gram)), 0
     while len(left):
         reached += 1
         own = gram[left]
-        block, held = _block(own), np.ones(len(left), bool)
-        for place in _places(own, reached):
-            held &= (table[block, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+        block, held = (own >> np.uint64(64 - BLOCKS)).astype(np.int64), np.ones(len(left), bool)
+        start = known.start[block]
+        for place in _places(own, reached, known.size[block]):
+            held &= (known.table[start + (place >> 3)] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
         left = left[held]
         found[left] = 1.0 if reached == 1 else 1.5 * 2.0 ** (reached - 1)
     return found
 
 
-def _least_level(sizes: dict[int, int], room: int, entries: bool) -> int:
-    """The lowest level from which on all n-grams (or all their entries) fit into ``room``."""
+def _least_level(sizes: dict[int, int], room: int) -> int:
+    """The lowest level from which on all words fit into ``room``."""
     total, least = 0, max(sizes, default=0) + 1
     for k in sorted(sizes, reverse=True):
-        total += sizes[k] * (k if entries else 1)
+        total += sizes[k]
         if total > room:
             break
         least = k
@@ -164,19 +190,13 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     ``score`` (the n-gram model). NULL and empty texts consist of their end.
     Without training texts all words are equally unknown.
     """
-    counts = count_ngrams(training, text)
-    # Pairs that were seen once are as good as unseen, and they are most of all pairs.
-    ngrams = stored(counts.where("n > 1 or not pair"), "lm-counts")
-    words = ngrams.where("not pair")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sizes = ngrams.groupBy("pair", level(F.col("n")).alias("level")).count().collect()
-    every: dict[int, int] = {}
-    for r in sizes:
-        every[r.level] = every.get(r.level, 0) + r["count"]
-    kept = _least_level(every, (1 << FILTER_BITS) // BITS_PER_ENTRY, entries=True)
-    frequent = _least_level({r.level: r["count"] for r in sizes if not r.pair}, FREQUENT, entries=False)
-    table = build_filter(ngrams.where(level(F.col("n")) >= kept))
-    exact = words.where(level(F.col("n")) >= frequent).select("gram", "n").toArrow()
+    ngrams = stored(count_ngrams(training, text), "lm-counts")
+    words = ngrams.where("n is not null").select("gram", "n")
+    sizes = words.groupBy(level(F.col("n")).alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    total, distinct = sum(r.n for r in sizes), sum(r.words for r in sizes)
+    frequent = _least_level({r.level: r.words for r in sizes}, FREQUENT)
+    table = join_blocks(ngrams.where("n is null"))
+    exact = words.where(level(F.col("n")) >= frequent).toArrow()
     grams = exact["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     sent = docs.sparkSession.sparkContext.broadcast((table, grams[order], exact["n"].to_numpy()[order]))

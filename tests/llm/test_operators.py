@@ -158,6 +158,28 @@ def test_scores_equal_exact_counts(spark, odd, monkeypatch):
     assert all(r.base_score == 0 and r.n_known == 0 for r in untrained)
 
 
+def test_word_pairs_seen_once_count(spark):
+    docs = docs_of(spark, ["amber birch cedar", "cedar amber birch"])
+    known, shuffled = perplexity.score_texts(docs, docs.where("doc_id = 0")).orderBy("doc_id").collect()
+    # Four tokens of one occurrence each: a word's own smoothed frequency is 2 / 9.
+    own = perplexity.SMOOTHING * 2 / 9
+    logs = [math.log10((seen + own) / (1 + perplexity.SMOOTHING)) for seen in (0, 1)]
+    assert known.score == pytest.approx(4 * logs[1])
+    assert shuffled.score == pytest.approx(3 * logs[0] + logs[1])
+
+
+def test_filter_blocks_grow_with_their_ngrams():
+    rng = np.random.default_rng(1)
+    grams = rng.integers(0, 1 << 64 - perplexity.BLOCKS, 60_000, np.uint64)
+    counts = np.repeat([1, 2, 9], 10_000)
+    bits = perplexity.filled_block(grams[:30_000], counts)
+    size = np.full(1 << perplexity.BLOCKS, 8 * len(bits), np.uint64)
+    known = perplexity.Filter(np.frombuffer(bits, np.uint8), np.zeros(len(size), np.int64), size)
+    found = perplexity.estimated_counts(known, grams)
+    assert (found[:30_000] >= counts / 1.5).all()
+    assert (found[:10_000] == 1).mean() > 0.98 and (found[30_000:] == 0).mean() > 0.98
+
+
 def test_quality_counts_and_thresholds(spark, odd):
     texts = odd + ["a b c d e " * 3 + "f", "x\nx\n \n \nx y", "# a $b <|>"]
     measured = {r.doc_id: r for r in quality.measure(docs_of(spark, texts)).collect()}
