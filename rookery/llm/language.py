@@ -142,7 +142,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, batch: int = 64
 
 def training_sample(docs: DataFrame, per_language: int, key: str = "doc_id",
                     text: str = "text", label: str = "lang") -> tuple[list[str], list[str]]:
-    """About ``per_language`` excerpts for each language, chosen by a hash of the key.
+    """About ``per_language`` excerpts for each language, chosen by a hash of key and text.
 
     Rows without a label, or whose text has no letter, are left out. An
     excerpt is up to four windows long and starts at a place given by the same
@@ -152,9 +152,10 @@ def training_sample(docs: DataFrame, per_language: int, key: str = "doc_id",
     sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
     if not sizes:
         return [], []
-    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
+    mark = row_mark(labelled, key, text)
+    draw = F.pmod(F.xxhash64(mark, F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    start = F.floor(F.pmod(F.xxhash64(key, F.lit("start")), F.greatest(F.length(text) - 4 * WINDOW, F.lit(0)) + 1)) + 1
+    start = F.floor(F.pmod(F.xxhash64(mark, F.lit("start")), F.greatest(F.length(text) - 4 * WINDOW, F.lit(0)) + 1)) + 1
     rows = labelled.where(draw < share[F.col(label)]).where(F.col(text).rlike(r"\p{L}")).select(
         F.substring(text, start.cast("int"), F.lit(4 * WINDOW)).alias("t"), F.col(label).alias("l"), key
     ).collect()
@@ -201,8 +202,11 @@ def identify(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text
 def keep_identified(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose language is undetermined.
 
-    Each row is judged by its own text, also where keys are NULL or repeat.
+    Without a network these are only the rows without a letter. Each row is
+    judged by its own text, also where keys are NULL or repeat.
     """
+    if net is None:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     marked = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"))
     rejected = identify(marked, net, "mark", "text").where(F.col("lang_pred") == UNDETERMINED).select("mark")
     return without(docs, stored(rejected.distinct(), "language-rejected"), key, text)

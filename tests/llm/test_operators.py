@@ -158,6 +158,14 @@ def test_scores_equal_exact_counts(spark, odd, monkeypatch):
     assert all(r.base_score == 0 and r.n_known == 0 for r in untrained)
 
 
+def test_documents_without_labels_or_keys_are_kept(spark):
+    docs = docs_of(spark, ["some words", "ein paar", "12 !", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert language.training_sample(docs, 5) == ([], [])
+    assert sorted(r.doc_id for r in language.keep_identified(docs, None).collect()) == [0, 1]
+    unkeyed = docs_of(spark, [f"text {i}" for i in range(2000)]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert 100 < len(language.training_sample(unkeyed, 200)[0]) < 300
+
+
 def test_word_pairs_seen_once_count(spark):
     docs = docs_of(spark, ["amber birch cedar", "cedar amber birch"])
     known, shuffled = perplexity.score_texts(docs, docs.where("doc_id = 0")).orderBy("doc_id").collect()
