@@ -1,15 +1,15 @@
 """Quality rules whose thresholds keep false rejections under a stated rate.
 
 A rule rejects a document when one of its measures exceeds a cutoff. Cutoffs
-are not guessed: documents labelled as good are held out, and for each rule
-and stratum the strictest cutoff is chosen at which an exact binomial test
-shows that at most a given share of good documents is rejected.
-
-Within a rule and stratum, cutoffs are tested from the most lenient on, and
-testing stops at the first that fails, so these tests need no correction. Over
-rules and strata the error is divided (Bonferroni). With the stated
-confidence, then, no rule rejects more good documents than allowed, in any
-stratum.
+are not guessed: documents labelled as good are held out, and for each stratum
+the strictest set of cutoffs is chosen at which an exact binomial test shows
+that all rules together reject at most a given share of good documents.
+
+All rules grow stricter together, one step after the other. Steps are tested
+from the most lenient on, and testing stops at the first that fails, so these
+tests need no correction. Over strata the error is divided (Bonferroni). With
+the stated confidence, then, no more good documents than allowed are rejected,
+in any stratum.
 """
 
 from __future__ import annotations
@@ -107,26 +107,32 @@ def choose_cutoffs(held_out: DataFrame, stratum: str, false_rejection: float = 0
                    error: float = 0.05) -> DataFrame:
     """``(stratum, rule, cutoff)`` from the measures of documents labelled as good.
 
-    Each rule may reject at most its part of ``false_rejection`` in each
-    stratum; the chance that any rule in any stratum does worse is at most
-    ``error``. A rule without a cutoff that passes in a stratum has no row.
+    All rules together may reject at most ``false_rejection`` in each stratum;
+    the chance that they do worse in any stratum is at most ``error``. A
+    stratum in which not even the most lenient step passes has no rows.
     """
-    tests = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("value"), F.lit(cutoffs).alias("cutoffs"))
-        for rule, cutoffs in RULES.items()])).alias("test")
-    seen = held_out.select(F.col(stratum).alias("stratum"), tests).select(
-        "stratum", "test.rule", "test.value", F.posexplode("test.cutoffs").alias("strictness", "cutoff"))
-    counts = seen.groupBy("stratum", "rule", "strictness", "cutoff").agg(
-        F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("rejected"))
+    steps = max(map(len, RULES.values()))
+
+    def first_over(rule: str, cutoffs: list[float]) -> Column:
+        met = F.size(F.filter(F.lit(cutoffs), lambda c: F.col(rule) <= c))
+        return F.when(met < len(cutoffs), met).otherwise(steps)
+
+    rejected_at = F.least(*[first_over(*rule) for rule in RULES.items()])
+    seen = held_out.select(F.col(stratum).alias("stratum"), rejected_at.alias("at")).groupBy("stratum", "at").count()
+    counts = seen.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")).groupBy(
+        "stratum", "step").agg(F.sum("count").alias("n"), F.sum(
+            F.when(F.col("at") <= F.col("step"), F.col("count")).otherwise(0)).alias("rejected"))
     strata = F.size(F.collect_set(F.coalesce("stratum", F.lit(""))).over(Window.partitionBy(F.lit(0))))
-    level = F.lit(error) / (strata * len(RULES))
-    rate = false_rejection / len(RULES)
     # With more rejected than the rate allows on average, no test can pass, and long sums are spared.
-    passes = F.when(F.col("rejected") < rate * F.col("n"),
-                    binomial_tail(F.col("rejected"), F.col("n"), rate) <= level).otherwise(False)
-    so_far = Window.partitionBy("stratum", "rule").orderBy("strictness")
-    return counts.withColumn("passes", passes).withColumn("all_pass", F.min("passes").over(so_far)).where(
-        "all_pass").groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    passes = F.when(F.col("rejected") < false_rejection * F.col("n"), binomial_tail(
+        F.col("rejected"), F.col("n"), false_rejection) <= F.lit(error) / strata).otherwise(False)
+    so_far = Window.partitionBy("stratum").orderBy("step")
+    strictest = counts.withColumn("passes", passes).withColumn("all_pass", F.min("passes").over(so_far)).where(
+        "all_pass").groupBy("stratum").agg(F.max("step").alias("step"))
+    return strictest.select("stratum", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"),
+                 F.get(F.lit(cutoffs), F.least("step", F.lit(len(cutoffs) - 1))).alias("cutoff"))
+        for rule, cutoffs in RULES.items()])).alias("x")).select("stratum", "x.*")
 
 
 def judge(docs: DataFrame, good: DataFrame, stratum: str = "lang", key: str = "doc_id", text: str = "text",

@@ -216,6 +216,15 @@ def test_quality_spares_good_documents(spark):
     assert few[2510], "without enough labelled documents no rule may reject"
 
 
+def test_small_strata_have_quality_rules(spark):
+    rng = random.Random(1)
+    prose = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(20))
+    rows = [(i, prose() if i % 230 else prose().replace(" ", "# $ "), "wxyz"[i // 230]) for i in range(920)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = texts_and(quality.judge(docs, docs.where("doc_id % 230 > 0").select("doc_id")).collect(), "kept")
+    assert all(kept[i] == (i % 230 > 0) for i in range(920))
+
+
 def test_mixing_reaches_target_weights(spark):
     docs = docs_of(spark, ["word " * 5] * 3000, "big").union(docs_of(spark, ["word " * 5] * 300, "small")).union(
         docs_of(spark, ["word", None], None))
