@@ -6,7 +6,8 @@ same person: if a word occurs almost only beside one address, it reveals the
 address. The corpus tells how strongly: over all documents, the share of a
 word's documents in which it stands beside the protected entity, against the
 entity's own frequency, is the information that the word discloses. Words
-above both thresholds are removed too.
+above both thresholds are removed too, wherever they stand in a document that
+holds the entity.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -83,8 +85,8 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words near each entity, with hashes of the entity and the word."""
+def _apart(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a range of the text touches none of ``spans``."""
     starts, ends = [], []
     for _, a, b in spans:
         if ends and a < ends[-1]:
@@ -92,9 +94,28 @@ def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         else:
             starts.append(a)
             ends.append(b)
-    result = []
+
+    def apart(a: int, b: int) -> bool:
+        last = bisect_left(starts, b) - 1
+        return last < 0 or ends[last] <= a
+
+    return apart
+
+
+def word_places(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Hash and places of each different word of ``text`` outside ``spans``."""
+    apart, places = _apart(spans), {}
+    for m in _WORD.finditer(text):
+        if apart(*m.span()):
+            places.setdefault(_word(m[0]), []).append({"start": m.start(), "end": m.end()})
+    return [{"term": _signed_hash(word), "places": at} for word, at in places.items()]
+
+
+def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Words near each entity, as hashes of the entity and the word."""
+    apart, result = _apart(spans), []
     for kind, start, end in spans:
-        name = text[start:end].lower() if kind == "email" else _digits(text[start:end]) + kind
+        entity = entity_hash(kind, text[start:end])
         before, after, begin, stop = [], [], start, end
         # Only as much text is read as holds the words that are wanted.
         reach = 64
@@ -108,14 +129,21 @@ def beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
             after = [m.span() for m in _WORD.finditer(text, end, stop)][:None if stop == len(text) else -1][:BESIDE]
             reach *= 2
         for a, b in before + after:
-            last = bisect_left(starts, b) - 1
-            if last < 0 or ends[last] <= a:
-                word = text[a:b].encode("utf-8", "surrogatepass").lower()
-                result.append({"entity": _signed_hash(name.encode("utf-8", "surrogatepass")),
-                               "term": _signed_hash(word), "start": a, "end": b})
+            if apart(a, b):
+                result.append({"entity": entity, "term": _signed_hash(_word(text[a:b]))})
     return result
 
 
+def entity_hash(kind: str, text: str) -> int:
+    """The same for all spellings of an entity."""
+    name = text.lower() if kind == "email" else _digits(text) + kind
+    return _signed_hash(name.encode("utf-8", "surrogatepass"))
+
+
+def _word(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass").lower()
+
+
 def _signed_hash(data: bytes) -> int:
     value = xxhash.xxh64_intdigest(data)
     return value - (1 << 64) if value >> 63 else value
@@ -134,15 +162,16 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
-def revealing_terms(near: DataFrame, frequencies: DataFrame, documents: int, least_documents: int,
+def revealing_terms(near: DataFrame, held: DataFrame, frequencies: DataFrame, documents: int,
                     least_share: float, least_bits: float) -> DataFrame:
     """``(entity, term, bits)`` of words that disclose an entity.
 
-    ``near`` has a row ``(row, entity, term)`` for each word beside an entity.
+    ``near`` has a row ``(row, entity, term)`` for each word beside an
+    entity, and ``held`` one ``(row, entity)`` for each entity of a row.
     """
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together")).where(
-        F.col("together") >= least_documents)
-    holding = near.groupBy("entity").agg(F.count_distinct("row").alias("holding"))
+        F.col("together") >= LEAST_DOCUMENTS)
+    holding = held.groupBy("entity").agg(F.count("*").alias("holding"))
     share = F.col("together") / F.col("documents")
     return pairs.join(holding, "entity").join(frequencies, "term").select(
         "entity", "term", share.alias("share"),
@@ -150,14 +179,14 @@ def revealing_terms(near: DataFrame, frequencies: DataFrame, documents: int, lea
     ).where((F.col("share") >= least_share) & (F.col("bits") >= least_bits)).select("entity", "term", "bits")
 
 
-def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", least_documents: int = LEAST_DOCUMENTS,
+def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  least_share: float = LEAST_SHARE, least_bits: float = LEAST_BITS) -> DataFrame:
     """``(key, spans)``: what to remove from each row of ``docs``, one row each.
 
     ``spans`` is an array of ``(start, rank, kind, end)`` in order, in code
     points with the end exclusive; ``rank`` is the kind's place in
-    :data:`KINDS`. Spans of kind ``term`` are words beside an entity that
-    disclose it. NULL and empty texts have no spans. Repeated rows count as
+    :data:`KINDS`. Spans of kind ``term`` are all places of words that
+    disclose an entity of the same row. NULL and empty texts have no spans. Repeated rows count as
     separate documents.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -166,18 +195,27 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text", least
         found = [entities(t or "") for t in texts]
         yield {"row": rows, key: keys,
                "found": [[{"start": a, "rank": KINDS.index(k), "kind": k, "end": b} for k, a, b in f] for f in found],
-               "near": [beside(t, f) if f else [] for t, f in zip(texts, found)]}
+               "held": [list({entity_hash(k, t[a:b]) for k, a, b in f}) for t, f in zip(texts, found)],
+               "near": [beside(t, f) if f else [] for t, f in zip(texts, found)],
+               "words": [word_places(t, f) if f else [] for t, f in zip(texts, found)]}
 
     span = "struct<start: long, rank: int, kind: string, end: long>"
     every = stored(map_columns(
         docs.select(F.monotonically_increasing_id(), key, text), run,
         f"row long, `{key}` {kind}, found array<{span}>, "
-        "near array<struct<entity: long, term: long, start: long, end: long>>"), "private-entities")
+        "held array<long>, near array<struct<entity: long, term: long>>, "
+        "words array<struct<term: long, places: array<struct<start: long, end: long>>>>"), "private-entities")
     near = every.select("row", F.explode("near").alias("x")).select("row", "x.*")
-    telling = revealing_terms(near, document_frequencies(docs, text), every.count(), least_documents,
-                              least_share, least_bits)
-    terms = near.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"), "end")).alias("terms"))
+    held = every.select("row", F.explode("held").alias("entity"))
+    telling = stored(revealing_terms(
+        near, held, document_frequencies(docs, text), every.count(), least_share, least_bits), "private-terms")
+    words = every.select("row", F.explode("words").alias("x")).select("row", "x.*")
+    # A word stands beside few entities in half of its documents, so this join stays small however common an entity is.
+    marked = words.select("row", "term").join(telling, "term").join(
+        held, ["row", "entity"], "left_semi").select("row", "term").distinct()
+    terms = words.join(marked, ["row", "term"]).groupBy("row").agg(F.flatten(F.collect_list(F.transform(
+        "places", lambda p: F.struct(p["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"),
+                                     F.lit("term").alias("kind"), p["end"].alias("end"))))).alias("terms"))
     return every.join(terms, "row", "left").select(key, F.sort_array(F.concat(
         "found", F.coalesce("terms", F.array().cast(f"array<{span}>")))).alias("spans"))
 

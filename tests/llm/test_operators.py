@@ -272,6 +272,18 @@ def test_private_data_and_telling_words(spark):
     assert texts_and(clean, "t")[0] == "write to <email> now" and "Zebulon" not in texts_and(clean, "t")[80]
 
 
+def telling_words(spark, texts):
+    found = {r.doc_id: r.spans for r in privacy.find_private(docs_of(spark, texts)).collect()}
+    return [[texts[i][s.start:s.end] for s in found[i] if s.kind == "term"] for i in range(len(texts))]
+
+
+def test_telling_words_go_everywhere_beside_their_entity(spark):
+    filler = "one two three four five six seven"
+    terms = telling_words(spark, [f"Dear Quillon {filler} Quillon q@mail.example {filler} Quillon"] * 3 + [
+        f"q@mail.example {filler} quillon", f"{filler} Quillon"] + [filler] * 195)
+    assert terms[:4] == [["Quillon"] * 3] * 3 + [["quillon"]] and not any(terms[4:])
+
+
 def test_texts_full_of_findings_take_little_time():
     mails = " ".join(f"a{i}@b.example word" for i in range(20_000))
     # Three words stand near each address on either side, fewer at both ends of the text.
