@@ -7,7 +7,8 @@ address. The corpus tells how strongly: over all documents, the share of a
 word's documents in which it stands beside the protected entity, against the
 entity's own frequency, is the information that the word discloses. Words
 above both thresholds are removed too, wherever they stand in a document that
-holds the entity.
+holds the entity. This holds for entities of any frequency: most people's data
+occurs in one or two documents.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ from rookery.llm.vocabulary import WordHashes, slices, words_of
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on each side of an entity that count as beside it.
 BESIDE = 6
-#: Documents in which a word must stand beside the same entity.
-LEAST_DOCUMENTS = 3
 #: Share of a word's documents in which it stands beside the entity.
 LEAST_SHARE = 0.5
 #: Information in bits that the word gives about the entity.
@@ -169,8 +168,7 @@ def revealing_terms(near: DataFrame, held: DataFrame, frequencies: DataFrame, do
     ``near`` has a row ``(row, entity, term)`` for each word beside an
     entity, and ``held`` one ``(row, entity)`` for each entity of a row.
     """
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together")).where(
-        F.col("together") >= LEAST_DOCUMENTS)
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together"))
     holding = held.groupBy("entity").agg(F.count("*").alias("holding"))
     share = F.col("together") / F.col("documents")
     return pairs.join(holding, "entity").join(frequencies, "term").select(

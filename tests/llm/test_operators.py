@@ -265,7 +265,9 @@ def test_private_data_and_telling_words(spark):
     cut = lambda i: [(s.kind, texts[i][s.start:s.end]) for s in found[i]]
     assert cut(0) == [("email", "jo.0@mail.example.com")]
     assert ("term", "Zebulon") in cut(80) and ("phone", "+1 (202) 555-0143") in cut(80)
-    assert cut(84) == [("ip", "10.0.0.255"), ("card", card), ("email", "x@y.example")]
+    # These words occur in no other document, so each of them gives the entities beside it away.
+    assert cut(84) == [("term", "ip"), ("ip", "10.0.0.255"), ("term", "and"), ("term", "10.0.0.256;"), ("term", "card"),
+                       ("card", card), ("term", "é"), ("email", "x@y.example")]
     assert not any(found[i] for i in range(85, 90))
     clean = privacy.find_private(docs_of(spark, texts)).join(docs_of(spark, texts), "doc_id").select(
         "doc_id", privacy.redact(F.col("text"), F.col("spans")).alias("t")).collect()
@@ -284,6 +286,13 @@ def test_telling_words_go_everywhere_beside_their_entity(spark):
     assert terms[:4] == [["Quillon"] * 3] * 3 + [["quillon"]] and not any(terms[4:])
 
 
+def test_rare_entities_have_telling_words(spark):
+    filler = "one two three four five six seven"
+    terms = telling_words(spark, [f"Marwick m@mail.example {filler}"] + [
+        f"Tolland {filler} t@mail.example Tolland"] * 2 + [filler] * 60)
+    assert terms[:3] == [["Marwick"], ["Tolland"] * 2, ["Tolland"] * 2] and not any(terms[3:])
+
+
 def test_texts_full_of_findings_take_little_time():
     mails = " ".join(f"a{i}@b.example word" for i in range(20_000))
     # Three words stand near each address on either side, fewer at both ends of the text.
