@@ -202,8 +202,10 @@ def identify(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text
 def keep_identified(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows whose language is undetermined.
 
-    Without a network these are only the rows without a letter. Each row is
-    judged by its own text, also where keys are NULL or repeat.
+    These are only the rows without a letter, with or without a network. A
+    text in a language that the network has not learned stays, whatever its
+    score. Each row is judged by its own text, also where keys are NULL or
+    repeat.
     """
     if net is None:
         return docs.where(F.col(text).rlike(r"\p{L}"))
