@@ -192,7 +192,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """
     ngrams = stored(count_ngrams(training, text), "lm-counts")
     words = ngrams.where("n is not null").select("gram", "n")
-    sizes = words.groupBy(level(F.col("n")).alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    sizes = words.groupBy(level(F.col("n")).alias("level")).agg(
+        F.count("*").alias("words"), F.sum("n").alias("n")).collect()
     total, distinct = sum(r.n for r in sizes), sum(r.words for r in sizes)
     frequent = _least_level({r.level: r.words for r in sizes}, FREQUENT)
     table = join_blocks(ngrams.where("n is null"))
@@ -204,7 +205,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     def run(rows, keys, texts):
         memo = WordHashes()
         table, known, times = sent.value
-        for part in slices(texts):
+        # Small slices leave the memory to the filter.
+        for part in slices(texts, 1 << 21):
             tokens, first = token_hashes(texts[part], memo)
             word, at = np.unique(tokens, return_inverse=True)
             pair, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
