@@ -24,17 +24,21 @@ def without(docs: DataFrame, marks: DataFrame, key: str, text: str) -> DataFrame
     return docs.join(marks, row_mark(docs, key, text) == marks["mark"], "left_anti")
 
 
-def map_columns(df: DataFrame, fn: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+def map_columns(df: DataFrame, fn: Callable[..., Iterator[dict]], schema: str, whole_partition: bool = False,
+                ) -> DataFrame:
     """Apply ``fn`` to the columns of each Arrow batch of ``df``.
 
     ``fn`` gets one list per column and yields dictionaries of equally long
-    lists or arrays, one per output column of ``schema``.
+    lists or arrays, one per output column of ``schema``. With
+    ``whole_partition`` it is called once for each partition and gets an
+    iterator over its batches, each a tuple of such lists.
     """
     out = to_arrow_schema(T._parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in fn(*(c.to_pylist() for c in batch.columns)):
+        parts = (tuple(c.to_pylist() for c in batch.columns) for batch in batches)
+        for part in [parts] if whole_partition else parts:
+            for columns in fn(part) if whole_partition else fn(*part):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in out], schema=out)
 

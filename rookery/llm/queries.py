@@ -7,12 +7,16 @@ quality) as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.context import new_work_dir
 from rookery.llm import (
     language, leaks, licences, mixing, perplexity, privacy, quality, sharding, simhash, webtext,
 )
+from rookery.llm import token_files as token_store
 
 #: Labelled texts of each language from which the language network learns.
 TEXTS_PER_LANGUAGE = 500
@@ -95,3 +99,12 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     return privacy.find_private(_read(spark, folder, "documents")).select("doc_id", "spans", *counts).select(
         "doc_id", *[(F.size("spans") - F.col(k)).cast("long").alias(f"n_{k}") for k in privacy.KINDS[:-1]],
         F.sha2(privacy.listed(by_form), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in files of token ids, to train from them."""
+    path = new_work_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_store.write_token_files(_read(spark, folder, "documents"), path, tokenizer)
+    return token_store.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
