@@ -38,16 +38,3 @@ def archive_year(url: Column | str) -> Column:
 
 def archive_month(url: Column | str) -> Column:
     return url_part(url, 8).try_cast("int")
-
-
-def source_keys(url: Column | str, platform: str) -> Column:
-    """The partition values of a download's raw games, as a struct."""
-    if platform == "lichess":
-        return F.struct(lichess_export_user(url).alias("export_user"))
-    if platform == "chessdotcom":
-        return F.struct(
-            archive_player(url).alias("player"),
-            archive_year(url).alias("year"),
-            archive_month(url).alias("month"),
-        )
-    raise ValueError(f"unknown platform {platform!r}")

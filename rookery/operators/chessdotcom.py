@@ -9,11 +9,9 @@ of each archive listed in the player's latest index.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from rookery.functions.urls import archive_month, archive_player, archive_year
 from rookery.operators.flatten import flatten_structs
@@ -66,29 +64,33 @@ def downloads_in_use(archives: DataFrame, listed: DataFrame) -> DataFrame:
     return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _text_paths(schema: StructType, above: str = "$") -> list[str]:
-    """JSON paths of all text fields of ``schema``."""
-    paths = []
-    for f in schema.fields:
-        path = f"{above}['{f.name}']"
+def _text_as_written(schema: StructType) -> StructType:
+    """``schema`` with text fields that keep the JSON type they came in.
+
+    The JSON reader accepts any value for text, so the type has to be kept to
+    tell text from others.
+    """
+    def kept(f: StructField) -> DataType:
         if isinstance(f.dataType, StructType):
-            paths += _text_paths(f.dataType, path)
-        elif isinstance(f.dataType, StringType) and f.name != CORRUPT_COLUMN:
-            paths.append(path)
-    return paths
+            return _text_as_written(f.dataType)
+        return VariantType() if isinstance(f.dataType, StringType) and f.name != CORRUPT_COLUMN else f.dataType
 
+    return StructType([StructField(f.name, kept(f)) for f in schema.fields])
 
-def _wrong_text(element: str) -> Column:
-    """Whether a text field of a JSON element holds something other than text or null.
 
-    The JSON reader accepts any value for text, so the fields' own types are asked for.
-    """
-    def wrong(parsed: Column) -> Column:
-        kinds = [F.schema_of_variant(F.try_variant_get(parsed, p, "variant"))
-                 for p in _text_paths(ARCHIVE_GAME_WITH_CORRUPT)]
-        return reduce(lambda a, b: a | b, [F.coalesce(~k.isin("STRING", "VOID"), F.lit(False)) for k in kinds])
-
-    return F.get(F.transform(F.array(F.try_parse_json(element)), wrong), F.lit(0))
+def _texts(schema: StructType, game: str) -> tuple[str, list[str]]:
+    """SQL for the parsed ``game`` as ``schema`` declares it, and for all its text fields as they were written."""
+    fields, texts = [], []
+    for f in schema.fields:
+        value = f"{game}.`{f.name}`"
+        if isinstance(f.dataType, StructType):
+            value, inner = _texts(f.dataType, value)
+            texts += inner
+        elif isinstance(f.dataType, StringType) and f.name != CORRUPT_COLUMN:
+            texts.append(value)
+            value = f"try_variant_get({value}, '$', 'string')"
+        fields.append(f"'{f.name}', {value}")
+    return f"named_struct({', '.join(fields)})", texts
 
 
 def archive_elements(downloads: DataFrame) -> DataFrame:
@@ -108,18 +110,17 @@ def archive_elements(downloads: DataFrame) -> DataFrame:
     )
     # Parsed inside a generator so that filters on the parsed game are not
     # pushed below the parse and evaluated on a second parse.
-    game = F.from_json("raw", ARCHIVE_GAME_WITH_CORRUPT,
+    game = F.from_json("raw", _text_as_written(ARCHIVE_GAME_WITH_CORRUPT),
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     parsed = exploded.select(
         "archive_url", "fetched_at", "element_count", "element",
-        F.inline(F.array(F.struct(
-            F.col("raw").alias("raw"), game.alias("game"), _wrong_text("raw").alias("wrong_text")))),
-    )
-    return parsed.withColumn(
-        "malformed",
-        F.col("raw").isNull() | F.col("game").isNull()
-        | F.col("game").getField(CORRUPT_COLUMN).isNotNull() | F.col("wrong_text"),
-    ).drop("wrong_text"    )
+        F.inline(F.array(F.struct(F.col("raw").alias("raw"), game.alias("parsed")))))
+    typed, texts = _texts(ARCHIVE_GAME_WITH_CORRUPT, "parsed")
+    kinds = ", ".join(f"schema_of_variant({t})" for t in texts)
+    return parsed.selectExpr(
+        "archive_url", "fetched_at", "element_count", "element", "raw", f"{typed} AS game",
+        f"raw IS NULL OR parsed IS NULL OR parsed.`{CORRUPT_COLUMN}` IS NOT NULL "
+        f"OR coalesce(exists(array({kinds}), k -> k NOT IN ('STRING', 'VOID')), false) AS malformed")
 
 
 def raw_games_from_elements(elements: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def raw_games_from_elements(elements: DataFrame) -> DataFrame:
         "archive_url", "fetched_at", F.col("element").cast("int").alias("element"),
         F.col("game").dropFields(CORRUPT_COLUMN).alias("game"),
     ).select("player", "year", "month", "archive_url", "fetched_at", "element", "game.*")
-    return flatten_structs(good).select(*[F.col(f"`{c}`") for c in ARCHIVE_RAW_COLUMNS])
+    return flatten_structs(good).selectExpr(*[f"`{c}`" for c in ARCHIVE_RAW_COLUMNS])
 
 
 def quarantined_elements(elements: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def order_by_metric(df: DataFrame, metric: str, *ties: Column) -> DataFrame:
     return df.orderBy(F.col(metric).desc(), *ties)
 
 
-def top_k(df: DataFrame, k: int = 10) -> DataFrame:
-    """First ``k`` rows of an ordered frame (planned as a top-k, not a full sort)."""
-    return df.limit(k)
+def top_k(df: DataFrame, k: int | None = 10) -> DataFrame:
+    """First ``k`` rows of an ordered frame (planned as a top-k, not a full sort); all if None."""
+    return df if k is None else df.limit(k)
 
 
 # ----------------------------------------------------------- openings --

@@ -51,10 +51,6 @@ def winner_from_status(winner: Column | str, status: Column | str) -> Column:
     )
 
 
-def tag_platform(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("platform", F.lit(name))
-
-
 def stage_chessdotcom(
     raw: DataFrame, draw_codes: Iterable[str] = DEFAULT_DRAW_CODES, keep: Iterable[str] = ()
 ) -> DataFrame:
@@ -109,18 +105,17 @@ def stage_lichess(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 
 def order_by_end_time(staging: DataFrame) -> DataFrame:
-    """Rows within each partition ordered by end time, NULLs first.
+    """All rows ordered by end time, NULLs first.
 
-    Used before writing staging: files come out ordered (good min/max
-    statistics for time filters) without a global range shuffle, which no
-    later stage relies on.
+    Each file written from this covers a range of time of its own, so a filter
+    on time reads few files.
     """
-    return staging.sortWithinPartitions(F.col("game_end_time").asc_nulls_first())
+    return staging.orderBy(F.col("game_end_time").asc_nulls_first())
 
 
 def _conform(df: DataFrame, schema, keep: Iterable[str] = ()) -> DataFrame:
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols, *[F.col(f"`{c}`") for c in keep])
+    return df.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields],
+                         *[f"`{c}`" for c in keep])
 
 
 def _col(c: Column | str) -> Column:

@@ -10,9 +10,9 @@ dimension is derived from the surviving rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.keys import dimension_key_columns, game_key
@@ -77,7 +77,7 @@ def cast_game_types(df: DataFrame) -> DataFrame:
 
 def project_fact(df: DataFrame) -> DataFrame:
     """The 14 fact columns, in order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT.fields])
+    return df.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT.fields])
 
 
 def to_fact(kept: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ class Star:
 
 @dataclass
 class StarBuild:
-    """Everything one star build derives, all lazy.
+    """Everything one star build derives, all lazy and planned only when asked for.
 
     ``keyed`` is the stacked staging with ``game_id``; ``quarantine`` the rows
     without a key; ``kept`` one keyed staging row per game (names kept, so
@@ -136,9 +136,18 @@ class StarBuild:
     """
 
     keyed: DataFrame
-    quarantine: DataFrame
-    kept: DataFrame
-    star: Star
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return null_key_rows(self.keyed)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return dedup_games(self.keyed.where(F.col("game_id").isNotNull()))
+
+    @cached_property
+    def star(self) -> Star:
+        return star_from_kept(self.kept)
 
 
 def star_from_kept(kept: DataFrame) -> Star:
@@ -153,18 +162,16 @@ def star_from_kept(kept: DataFrame) -> Star:
 
 def build_star(*staging: DataFrame) -> StarBuild:
     """Stack, key, quarantine and dedup staging tables into a star schema."""
-    return build_star_from_keyed(with_game_key(union_platforms(*staging)))
+    return StarBuild(with_game_key(union_platforms(*staging)))
 
 
-def build_star_from_keyed(keyed: DataFrame) -> StarBuild:
-    """As :func:`build_star` from already stacked and keyed staging rows."""
-    kept = dedup_games(keyed.where(F.col("game_id").isNotNull()))
-    return StarBuild(
-        keyed=keyed,
-        quarantine=null_key_rows(keyed),
-        kept=kept,
-        star=star_from_kept(kept),
-    )
+def _staged_counts() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("staging_rows"),
+        F.count_if(F.col("platform") == "chessdotcom").alias("chessdotcom_staging_rows"),
+        F.count_if(F.col("platform") == "lichess").alias("lichess_staging_rows"),
+        F.count_if(F.col("game_id").isNull()).alias("null_key_rows"),
+    ]
 
 
 def dedup_counts(keyed: DataFrame, kept: DataFrame) -> DataFrame:
@@ -173,15 +180,42 @@ def dedup_counts(keyed: DataFrame, kept: DataFrame) -> DataFrame:
     Two aggregations (staging side and fact side) joined on a constant key of
     one row each.
     """
-    staged = keyed.agg(
-        F.count(F.lit(1)).alias("staging_rows"),
-        F.count_if(F.col("platform") == "chessdotcom").alias("chessdotcom_staging_rows"),
-        F.count_if(F.col("platform") == "lichess").alias("lichess_staging_rows"),
-        F.count_if(F.col("game_id").isNull()).alias("null_key_rows"),
-    ).withColumn("_one", F.lit(1))
+    staged = keyed.agg(*_staged_counts()).withColumn("_one", F.lit(1))
     facts = kept.agg(F.count(F.lit(1)).alias("fact_rows")).withColumn("_one", F.lit(1))
     out = staged.join(facts, "_one").drop("_one")
     return out.withColumn(
         "duplicates_removed",
         F.col("staging_rows") - F.col("null_key_rows") - F.col("fact_rows"),
     )
+
+
+class BuildCounts:
+    """The counts of :func:`dedup_counts`, taken while the tables are written.
+
+    Pass the keyed staging rows through :meth:`staging` and the fact rows
+    through :meth:`facts` on their way to storage; :meth:`table` then holds the
+    counts without another look at the rows.
+    """
+
+    def __init__(self):
+        self._observed: list[tuple[Observation, DataFrame, list[str]]] = []
+
+    def _observe(self, rows: DataFrame, *counts: Column) -> DataFrame:
+        observation = Observation()
+        observed = rows.observe(observation, *counts)
+        self._observed.append((observation, rows, rows.agg(*counts).columns))
+        return observed
+
+    def staging(self, keyed: DataFrame) -> DataFrame:
+        return self._observe(keyed, *_staged_counts())
+
+    def facts(self, fact: DataFrame) -> DataFrame:
+        return self._observe(fact, F.count(F.lit(1)).alias("fact_rows"))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        counts = {}
+        for observation, rows, names in self._observed:
+            # Spark observes nothing of a table that it knows to be empty.
+            counts |= dict.fromkeys(names, 0) if rows.isEmpty() else observation.get
+        counts["duplicates_removed"] = counts["staging_rows"] - counts["null_key_rows"] - counts["fact_rows"]
+        return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))

@@ -17,11 +17,14 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rookery.context import new_work_dir, stored
+from rookery.functions.timefmt import end_time_text
 from rookery.functions.pgn import pgn_opening, pgn_tag, register_pgn_functions
 from rookery.operators import games as gm
 from rookery.operators import landing_reports as lr
+from rookery.operators import payload_fields as pf
 from rookery.operators import players as pl
 from rookery.operators import learn
 from rookery.operators import reports as rp
@@ -35,21 +38,34 @@ from rookery.operators.chessdotcom import (
     quarantined_elements,
     raw_games_from_elements,
 )
+from rookery.operators.flatten import union_ragged
 from rookery.operators.lichess import latest_games_per_player, lichess_titles
 from rookery.operators.quality import enforce, key_checks, referential_checks
 from rookery.operators.star import (
+    BuildCounts,
     Star,
-    build_star_from_keyed,
+    StarBuild,
+    build_star,
     dedup_counts,
     dedup_games,
     dimension,
+    null_key_rows,
     star_from_kept,
     to_fact,
 )
-from rookery.operators.staging import order_by_end_time
+from rookery.operators.staging import order_by_end_time, stage_chessdotcom, stage_lichess
 from rookery.plans import build
-from rookery.schemas import DIMENSIONS
-from rookery.sources.landing import Landing
+from rookery.schemas import (
+    CHESSDOTCOM_STAGING,
+    DIMENSIONS,
+    FACT,
+    FACT_PARTITION_COLUMNS,
+    LICHESS_STAGING,
+    RAW,
+    dimension_schema,
+)
+from rookery.sources.catalog import register_table
+from rookery.sources.landing import LANDING_SCHEMAS, Landing, landed_files, landing_path
 from rookery.sources.storage import (
     empty_partitions,
     path_exists,
@@ -64,18 +80,30 @@ from rookery.sources.storage import (
 
 log = logging.getLogger(__name__)
 
+PAYLOAD_FIELDS = "payloads/fields"
+
 
 def _landing(spark: SparkSession, landing_dir: str) -> Landing:
     return Landing.read(spark, landing_dir)
 
 
+#: The games table that reports of this session read, by landing folder: the landed files it was built from, and it.
+_games_of_session: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
+
+
 def _kept(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One staging row per game landed, names included.
 
-    They are stored once as Parquet, so a report parses the payloads a single
-    time and then reads only the columns it needs.
+    They are stored as Parquet by the first report of a session. Later ones
+    parse no payload and read only the columns they need, until something new
+    lands.
     """
-    return stored(build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept, "star-kept")
+    key, landed = (spark.sparkContext.applicationId, landing_dir), landed_files(spark, landing_dir)
+    held = _games_of_session.get(key)
+    if held is None or held[0] != landed or not all(path_exists(spark, f) for f in held[1].inputFiles()[:1]):
+        games = build.star_build(_landing(spark, landing_dir), for_fact_only=True).kept
+        held = _games_of_session[key] = (landed, stored(games, "star-kept"))
+    return held[1]
 
 
 def _star(spark: SparkSession, landing_dir: str) -> Star:
@@ -124,6 +152,43 @@ def chessdotcom_archive_ingest(spark: SparkSession, landing_dir: str, out: str |
     return read_raw(spark, out, "chessdotcom")
 
 
+def payload_field_catalog(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store games with every field their payloads carry, and list the fields.
+
+    What was fetched in a month is stored together, with a column for each
+    field that occurs in it; :func:`read_payloads` reads all months as one
+    table. Returns one row per site, field and JSON type: ``(platform, field,
+    json_type, games, first_fetched_at, last_fetched_at)``.
+    """
+    out = out or new_work_dir(spark, "payloads")
+    month = F.substring(end_time_text(F.unix_seconds("fetched_at"))[1], 1, 7)
+    games = stored(pf.payload_games(_landing(spark, landing_dir)).withColumn("month", month), "payload-games")
+    found = pf.field_values(games).groupBy("platform", "month", "field", "at", "json_type").agg(
+        F.count("*").alias("games"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    write_table(found, out, PAYLOAD_FIELDS, mode="overwrite")
+    fields = read_table(spark, out, PAYLOAD_FIELDS)
+
+    # A payload has some dozens of fields, and a site has one store a month.
+    stores: dict[tuple[str, str], dict[str, tuple[str, set]]] = {}
+    for r in fields.orderBy("at").collect():
+        stores.setdefault((r.platform, r.month), {}).setdefault(r.field, (r.at, set()))[1].add(r.json_type)
+    for (platform, of), held in stores.items():
+        columns = {name: (at, pf.column_type(kinds)) for name, (at, kinds) in held.items() if pf.column_type(kinds)}
+        write_table(pf.with_all_fields(games.where((F.col("platform") == platform) & (F.col("month") == of)), columns),
+                    out, f"payloads/{platform}/{of}", mode="overwrite")
+    return fields.groupBy("platform", "field", "json_type").agg(
+        F.sum("games").alias("games"), F.min("first_fetched_at").alias("first_fetched_at"),
+        F.max("last_fetched_at").alias("last_fetched_at"))
+
+
+def read_payloads(spark: SparkSession, out: str, platform: str) -> DataFrame:
+    """A site's games with all fields that any month stored below ``out`` has; absent fields are NULL."""
+    months = read_table(spark, out, PAYLOAD_FIELDS).where(F.col("platform") == platform).select("month").distinct()
+    return union_ragged(*[read_table(spark, out, f"payloads/{platform}/{r.month}")
+                          for r in months.orderBy("month").collect()])
+
+
 def archive_index_expansion(spark: SparkSession, landing_dir: str) -> DataFrame:
     return expand_archive_index(_landing(spark, landing_dir).chessdotcom_index)
 
@@ -216,10 +281,15 @@ def staging_tables_store(spark: SparkSession, landing_dir: str, out: str | None
 
 
 def run_staging(spark: SparkSession, landing_dir: str, out: str, platform: str) -> DataFrame:
-    """Raw to staging for one platform, stored under ``staging/<platform>/games``."""
+    """Raw to staging for one platform, stored under ``staging/<platform>/games`` in order of end time."""
     land = _landing(spark, landing_dir)
     staged = build.chessdotcom_staging(land) if platform == "chessdotcom" else build.lichess_staging(land)
-    write_table(order_by_end_time(staged), out, platform, mode="overwrite")
+    # Sorting looks at the rows twice: once to find time ranges of equal size, once to deal the rows out.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(order_by_end_time(staged), out, platform, mode="overwrite")
+    finally:
+        staged.unpersist()
     return read_table(spark, out, platform)
 
 
@@ -253,37 +323,39 @@ def archive_fetch_queue(spark: SparkSession, landing_dir: str) -> DataFrame:
                                   land.chessdotcom_archives)
 
 
-def save_star(star: Star, out: str, quarantine: DataFrame | None = None) -> None:
-    """Replace the five star tables (and the quarantine) below ``out``."""
-    if quarantine is not None:
-        write_table(quarantine, out, "quarantine/null_game_key", mode="overwrite")
-    for name in DIMENSIONS:
-        write_table(star.dimension(name), out, name, mode="overwrite")
-    write_fact(star.fact, out, mode="overwrite")
-
-
-def star_schema_build(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
-    """Build, check and store the star schema; returns the stored fact.
+def store_star(keyed: DataFrame, out: str) -> None:
+    """Check the games in stacked, keyed staging rows and replace the star tables below ``out``.
 
-    The keyed staging rows and the kept rows are persisted, so the payloads
-    are parsed once for the checks, the count report, the quarantine and the
-    five writes. Both key checks run before anything is written; a failure raises
-    :class:`rookery.operators.quality.DataQualityError`. Tables are replaced
-    as a whole, so a rerun over the same input stores the same tables.
+    The keyed rows and the kept ones are held while the checks and the writes
+    use them. Both key checks run before anything is written; a failure raises
+    :class:`rookery.operators.quality.DataQualityError`. Rows without a key go
+    to the quarantine. The counts of the build are taken during the writes.
     """
-    out = out or new_work_dir(spark, "star")
-    keyed = build.star_build(_landing(spark, landing_dir)).keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    b = build_star_from_keyed(keyed)
-    kept = b.kept.persist(StorageLevel.MEMORY_AND_DISK)
+    spark, counts = keyed.sparkSession, BuildCounts()
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = StarBuild(keyed).kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         enforce(key_checks(kept))
-        counts = dedup_counts(keyed, kept)
-        write_table(counts, out, "reports/build_counts", mode="overwrite")
+        write_table(null_key_rows(counts.staging(keyed)), out, "quarantine/null_game_key", mode="overwrite")
+        star = star_from_kept(kept)
+        for name in DIMENSIONS:
+            write_table(star.dimension(name), out, name, mode="overwrite")
+        write_fact(counts.facts(star.fact), out, mode="overwrite")
+        write_table(counts.table(spark), out, "reports/build_counts", mode="overwrite")
         log.info("star build counts: %s", read_table(spark, out, "reports/build_counts").first())
-        save_star(star_from_kept(kept), out, quarantine=b.quarantine)
     finally:
         kept.unpersist()
         keyed.unpersist()
+
+
+def star_schema_build(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Build, check and store the star schema; returns the stored fact.
+
+    Tables are replaced as a whole, so a rerun over the same input stores the
+    same tables.
+    """
+    out = out or new_work_dir(spark, "star")
+    store_star(build.star_build(_landing(spark, landing_dir)).keyed, out)
     return read_fact(spark, out)
 
 
@@ -394,25 +466,38 @@ def star_referential_checks(spark: SparkSession, landing_dir: str) -> DataFrame:
     return referential_checks(_star(spark, landing_dir))
 
 
-def register_views(spark: SparkSession, landing_dir: str) -> list[str]:
-    """Expose landed, raw, staging and star tables and the PGN functions to SQL."""
-    land = _landing(spark, landing_dir)
-    b = build.star_build(land)
-    views = {
-        "lichess_exports": land.lichess_exports,
-        "chessdotcom_archives": land.chessdotcom_archives,
-        "chessdotcom_index": land.chessdotcom_index,
-        "watch_list": land.watch_list,
-        "lichess_raw": build.lichess_raw(land),
-        "chessdotcom_raw": build.chessdotcom_raw(land),
-        "lichess_staging": build.lichess_staging(land),
-        "chessdotcom_staging": build.chessdotcom_staging(land),
-        "games": b.star.fact,
-        **{name: b.star.dimension(name) for name in DIMENSIONS},
+def store_all_layers(spark: SparkSession, landing_dir: str, out: str) -> None:
+    """Store raw games, staging and the star below ``out``, each layer from the one before."""
+    lichess_export_ingest(spark, landing_dir, out)
+    chessdotcom_archive_ingest(spark, landing_dir, out)
+    for platform, stage in (("lichess", stage_lichess), ("chessdotcom", stage_chessdotcom)):
+        write_table(order_by_end_time(stage(read_raw(spark, out, platform))), out, platform, mode="overwrite")
+    staged = [read_table(spark, out, platform) for platform in ("chessdotcom", "lichess")]
+    store_star(build_star(*staged).keyed, out)
+
+
+def register_views(spark: SparkSession, landing_dir: str, out: str | None = None, database: str = "rookery") -> list[str]:
+    """Expose landed, raw, staging and star tables and the PGN functions to SQL.
+
+    Everything is stored below ``out`` first and registered in ``database``
+    with statistics; a temporary view gives each table its plain name.
+    """
+    out = out or new_work_dir(spark, "sql")
+    store_all_layers(spark, landing_dir, out)
+    tables = {
+        **{name: (landing_path(landing_dir, name), schema, ()) for name, schema in LANDING_SCHEMAS.items()},
+        "lichess_raw": (table_path(out, "raw/lichess"), StructType([*RAW["lichess"], StructField("download", LongType())]),
+                        ("export_user", "download")),
+        "chessdotcom_raw": (table_path(out, "raw/chessdotcom"), RAW["chessdotcom"], ("player", "year", "month")),
+        "lichess_staging": (table_path(out, "lichess"), LICHESS_STAGING, ()),
+        "chessdotcom_staging": (table_path(out, "chessdotcom"), CHESSDOTCOM_STAGING, ()),
+        "games": (table_path(out, "game"), FACT, tuple(FACT_PARTITION_COLUMNS)),
+        **{name: (table_path(out, name), dimension_schema(name), ()) for name in DIMENSIONS},
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views) + register_pgn_functions(spark)
+    for name, (path, schema, partitions) in tables.items():
+        register_table(spark, database, name, path, schema, partitions)
+        spark.table(f"{database}.{name}").select(*[F.col(f"`{c}`") for c in schema.names]).createOrReplaceTempView(name)
+    return list(tables) + register_pgn_functions(spark)
 
 
 def sql_views_registration(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -476,12 +561,14 @@ def game_bank_pgn_export(spark: SparkSession, landing_dir: str, out: str | None
 
 # ------------------------------------------------------------ reports --
 
-def most_popular_openings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return rp.most_popular_openings(_star(spark, landing_dir))
+def most_popular_openings(spark: SparkSession, landing_dir: str, top: int | None = None) -> DataFrame:
+    """Games per opening, most played first: all openings, or the ``top`` ones."""
+    return rp.top_k(rp.most_popular_openings(_star(spark, landing_dir)), top)
 
 
-def players_most_wins(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return pl.players_most_wins(_star(spark, landing_dir))
+def players_most_wins(spark: SparkSession, landing_dir: str, top: int | None = None) -> DataFrame:
+    """Wins and games of players seen in both colours, most wins as white first: all players, or the ``top`` ones."""
+    return rp.top_k(pl.players_most_wins(_star(spark, landing_dir)), top)
 
 
 def star_cardinalities(spark: SparkSession, landing_dir: str) -> DataFrame:

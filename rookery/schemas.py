@@ -118,6 +118,26 @@ ARCHIVE_RAW_COLUMNS = [
     "eco", "tournament", "match",
 ]
 
+
+
+def _leaf_types(schema: T.StructType, above: str = "") -> dict[str, T.DataType]:
+    """The types of all nested fields by their path, joined with ``_``."""
+    types = {}
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            types |= _leaf_types(f.dataType, f"{above}{f.name}_")
+        else:
+            types[above + f.name] = f.dataType
+    return types
+
+
+_DOWNLOAD = {"export_user": S, "player": S, "year": T.IntegerType(), "month": T.IntegerType(), "archive_url": S,
+             "fetched_at": T.TimestampType(), "line_no": T.IntegerType(), "element": T.IntegerType()}
+
+#: Schemas of the stored raw games by platform.
+RAW = {platform: _struct(*[(c, (_DOWNLOAD | _leaf_types(game))[c]) for c in columns]) for platform, game, columns in (
+    ("lichess", LICHESS_GAME, LICHESS_RAW_COLUMNS), ("chessdotcom", ARCHIVE_GAME, ARCHIVE_RAW_COLUMNS))}
+
 # ---------------------------------------------------------------- staging --
 
 #: Chessdotcom staging, 13 columns.

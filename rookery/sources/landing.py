@@ -45,6 +45,19 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMAS[name]).parquet(landing_path(root, name))
 
 
+def landed_files(spark: SparkSession, root: str) -> tuple:
+    """Path, size and time of every landed payload file, to tell whether anything new has landed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in LANDING_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(landing_path(root, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 @dataclass(frozen=True)
 class Landing:
     """The landed tables of one landing folder, optionally cut at a time.

@@ -7,6 +7,7 @@ One path map serves every job:
 ``staging/<platform>/games`` staging tables
 ``dim/<name>``               the four dimensions
 ``fact/game``                the games fact, partitioned by year and time class key
+                             (and game bucket, where it is changed game by game)
 ``quarantine/<name>``        rows set aside by a build
 
 ``root`` is any Hadoop path (local, HDFS, object store).
@@ -16,17 +17,16 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rookery.context import stored as kept_aside
 from rookery.schemas import (
-    ARCHIVE_RAW_COLUMNS,
     FACT,
     FACT_COLUMNS,
     FACT_PARTITION_COLUMNS,
-    LICHESS_RAW_COLUMNS,
+    RAW,
     dimension_schema,
 )
 
@@ -79,19 +79,13 @@ def write_raw(df: DataFrame, root: str, platform: str) -> None:
 
 
 def read_raw(spark: SparkSession, root: str, platform: str) -> DataFrame:
-    """Scan a platform's stored raw games, columns in their raw order."""
-    path = table_path(root, f"raw/{platform}")
-    # Folder names are text: a player called 007 must not be read as a number.
-    found = spark.read.parquet(path).schema
-    declared = StructType([StructField(f.name, StringType()) if f.name in ("export_user", "player") else f
-                           for f in found])
-    df = spark.read.schema(declared).parquet(path)
-    cols = LICHESS_RAW_COLUMNS if platform == "lichess" else ARCHIVE_RAW_COLUMNS
-    casts = {"year": "int", "month": "int"}
-    return df.select(*[
-        (F.col(f"`{c}`").cast(casts[c]) if c in casts else F.col(f"`{c}`")).alias(c)
-        for c in cols
-    ])
+    """Scan a platform's stored raw games, columns in their raw order.
+
+    The schema is declared: a player called 007 stays text, fields that older
+    files lack are NULL, and a store without games is an empty table.
+    """
+    return spark.read.schema(RAW[platform]).parquet(table_path(root, f"raw/{platform}")).select(*[
+        F.col(f"`{c}`") for c in RAW[platform].names])
 
 
 # -------------------------------------------------------------- tables --
@@ -107,17 +101,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def write_fact(df: DataFrame, root: str, mode: str = "append") -> None:
+#: Parts into which a fact that is changed game by game cuts each year and time class.
+GAME_BUCKETS = 16
+#: The folders of such a fact.
+BUCKETED_FOLDERS = [*FACT_PARTITION_COLUMNS, "bucket"]
+
+
+def game_bucket() -> Column:
+    """The part of its year and time class that a game is stored in."""
+    return F.pmod(F.xxhash64("game_id"), F.lit(GAME_BUCKETS)).cast("int").alias("bucket")
+
+
+def write_fact(df: DataFrame, root: str, mode: str = "append", bucketed: bool = False) -> None:
     """Store the fact partitioned by year and time class key.
 
     ``rebalance`` on the partition columns gives few files per partition
     folder while adaptive execution splits a year/time class that holds a
-    large share of all games.
+    large share of all games. A ``bucketed`` fact has a further level of
+    folders by a hash of the game id, so that changing a game rewrites a small
+    part of its year and time class.
     """
-    (df.hint("rebalance", *FACT_PARTITION_COLUMNS)
-       .write.mode(mode)
-       .partitionBy(*FACT_PARTITION_COLUMNS)
-       .parquet(table_path(root, "game")))
+    folders = BUCKETED_FOLDERS if bucketed else FACT_PARTITION_COLUMNS
+    rows = df.withColumn("bucket", game_bucket()) if bucketed else df
+    rows.hint("rebalance", *folders).write.mode(mode).partitionBy(*folders).parquet(table_path(root, "game"))
 
 
 def empty_partitions(stored: DataFrame, path: str, partitions: DataFrame) -> None:
@@ -140,13 +146,19 @@ def _folder_value(value) -> str:
     return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
 
 
+def fact_scan(spark: SparkSession, root: str, bucketed: bool = False) -> DataFrame:
+    """The stored fact with its columns in file order, the folders' columns last."""
+    data = [f for f in FACT.fields if f.name not in FACT_PARTITION_COLUMNS]
+    parts = [f for f in FACT.fields if f.name in FACT_PARTITION_COLUMNS]
+    if bucketed:
+        parts.append(StructField("bucket", IntegerType()))
+    return spark.read.schema(StructType(data + parts)).parquet(table_path(root, "game"))
+
+
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """Scan the stored fact; partition columns are recovered from the layout.
 
     The schema is declared, so ``time_class_id`` (hex text) is never inferred
     as a number, and filters on ``year`` and ``time_class_id`` prune folders.
     """
-    data = [f for f in FACT.fields if f.name not in FACT_PARTITION_COLUMNS]
-    parts = [f for f in FACT.fields if f.name in FACT_PARTITION_COLUMNS]
-    df = spark.read.schema(StructType(data + parts)).parquet(table_path(root, "game"))
-    return df.select(*FACT_COLUMNS)
+    return fact_scan(spark, root).select(*FACT_COLUMNS)
