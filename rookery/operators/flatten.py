@@ -68,9 +68,8 @@ def _longest(dtype: T.DataType, value: Column) -> list[Column]:
         return [n for f in dtype.fields for n in _longest(f.dataType, value.getField(f.name))]
     if isinstance(dtype, T.ArrayType):
         inner = dtype.elementType
-        count = len(_longest(inner, F.lit(None).cast(inner)))
-        return [F.size(value)] + [
-            F.array_max(F.transform(value, lambda x, i=i: _longest(inner, x)[i])) for i in range(count)]
+        within = F.transform(value, lambda x: F.greatest(*_longest(inner, x), F.lit(0), F.lit(0)))
+        return [F.size(value), F.array_max(within)] if _longest(inner, F.lit(None).cast(inner)) else [F.size(value)]
     return []
 
 

@@ -54,12 +54,15 @@ def outcome_classifier(star: Star, split: dt.datetime = DEFAULT_SPLIT) -> DataFr
 
     Returns ``(game_id, p_white, p_black, p_other)``. A multinomial logistic
     regression over standardised ratings, rating difference, hour, year and
-    one-hot time class and platform.
+    one-hot time class and platform. Without games to learn from, all outcomes
+    are equally likely.
     """
     data = outcome_features(star)
     cut = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     train = data.where(F.col("game_end_time") < cut)
     test = data.where(F.col("game_end_time") >= cut)
+    if train.isEmpty():
+        return test.select("game_id", *[F.lit(1 / len(OUTCOMES)).alias(f"p_{name}") for name in OUTCOMES])
     stages = [
         StringIndexer(inputCols=["tc", "pf"], outputCols=["tc_i", "pf_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["tc_i", "pf_i"], outputCols=["tc_v", "pf_v"], handleInvalid="keep"),
@@ -104,8 +107,11 @@ def player_style_features(star: Star) -> DataFrame:
 
 
 def player_style_clusters(star: Star, k: int = 8, seed: int = 7) -> DataFrame:
-    """``(username, cluster, games)``: k-means clusters of players' style vectors."""
+    """``(username, cluster, games)``: k-means clusters of players' style vectors; no rows without games."""
     features = player_style_features(star)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features).select("player_id", "games", F.col("cluster").cast("int"))
+    if features.isEmpty():
+        clustered = features.select("player_id", "games", F.lit(0).alias("cluster"))
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+        clustered = model.transform(features).select("player_id", "games", F.col("cluster").cast("int"))
     return with_name(clustered, star, "player_id", "player").select("username", "cluster", "games")

@@ -163,11 +163,13 @@ def payload_field_catalog(spark: SparkSession, landing_dir: str, out: str | None
     out = out or new_work_dir(spark, "payloads")
     month = F.substring(end_time_text(F.unix_seconds("fetched_at"))[1], 1, 7)
     games = stored(pf.payload_games(_landing(spark, landing_dir)).withColumn("month", month), "payload-games")
-    found = pf.field_values(games).groupBy("platform", "month", "field", "at", "json_type").agg(
-        F.count("*").alias("games"), F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"))
-    write_table(found, out, PAYLOAD_FIELDS, mode="overwrite")
-    fields = read_table(spark, out, PAYLOAD_FIELDS)
+    levels, deeper = pf.LEVELS, True
+    while deeper:
+        write_table(pf.field_values(games, levels).groupBy("platform", "month", "field", "at", "json_type").agg(
+            F.count("*").alias("games"), F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at")), out, PAYLOAD_FIELDS, mode="overwrite")
+        fields = read_table(spark, out, PAYLOAD_FIELDS)
+        levels, deeper = 2 * levels, not fields.where("json_type IS NULL").isEmpty()
 
     # A payload has some dozens of fields, and a site has one store a month.
     stores: dict[tuple[str, str], dict[str, tuple[str, set]]] = {}
