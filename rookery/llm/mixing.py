@@ -3,8 +3,8 @@
 Each source has a target share of the mixed corpus. Its documents are
 repeated at the rate that brings the source to its share: every document
 draws its own number of copies from a Poisson distribution with that rate as
-its mean, from a hash of its key, so a rerun gives the same corpus and no
-document depends on another. The copies are then shuffled globally.
+its mean, from a hash of its key and text, so a rerun gives the same corpus and
+no document depends on another. The copies are then shuffled globally.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.context import stored
+from rookery.llm.batches import row_mark
 
 
 def _uniform(*parts: Column) -> Column:
@@ -65,20 +66,19 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: flo
 
     Every row of the result is one copy, with the columns of ``docs`` and
     ``mix_copy`` (0, 1, ...), which replaces a column of that name. Documents
-    that draw no copy are absent. Rows that repeat a key draw the same number.
+    that draw no copy are absent. Rows equal in key and text draw the same number.
     The order is that of the files and rows the result is written to: a copy's
     hash picks its partition and its place there. An empty table stays empty.
     """
     rates = repetition_rates(docs, weights, smoothing, epochs, source, text)
     tables = stored(rates.select("of", poisson_table(F.col("rate")).alias("table")), "mixing-rates")
-    salted = F.lit(seed)
-    draw = _uniform(F.col(key), salted)
+    mark = row_mark(docs, key, text)
     names = [c for c in docs.columns if c != "mix_copy"]
-    copies = docs.select(F.struct(*names).alias("row"), F.col(source).alias("from"), draw.alias("draw")).join(
+    copies = docs.select(F.struct(*names).alias("row"), F.col(source).alias("from"), mark.alias("mark"),
+                         _uniform(mark, F.lit(seed)).alias("draw")).join(
         tables, F.col("from").eqNullSafe(F.col("of"))).select(
-        "row", F.size(F.filter("table", lambda p: p < F.col("draw"))).alias("n"))
-    every = copies.where("n > 0").select("row", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("mix_copy"))
-    place = F.xxhash64(F.col(f"row.{key}"), "mix_copy", F.lit(seed + 1))
-    shuffled = every.withColumn("place", place).repartition("place").sortWithinPartitions(
-        F.xxhash64("place"), "place")
+        "row", "mark", F.size(F.filter("table", lambda p: p < F.col("draw"))).alias("n"))
+    every = copies.where("n > 0").select("row", "mark", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("mix_copy"))
+    shuffled = every.withColumn("place", F.xxhash64("mark", "mix_copy", F.lit(seed + 1))).repartition(
+        "place").sortWithinPartitions(F.xxhash64("place"), "place")
     return shuffled.select("row.*", "mix_copy")

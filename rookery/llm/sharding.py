@@ -22,8 +22,8 @@ Tree = dict[int, dict[int, dict[int, float]]]
 
 SHARDS_PER_RACK = 5
 RACKS_PER_REGION = 4
-#: Parts of a shard that are numbered side by side.
-PARTS = 256
+#: Rows that are numbered in one go, if all rows were in one shard.
+ROWS_PER_PART = 100_000
 
 
 def shard_tree(shards: int, shards_per_rack: int = SHARDS_PER_RACK,
@@ -87,19 +87,23 @@ def place(docs: DataFrame, tree: Tree, column: str = "shard", key: str = "doc_id
 def number_within_shards(docs: DataFrame, column: str = "shard") -> DataFrame:
     """``docs`` with ``slot``, which counts the rows of each shard from 0 without gaps.
 
-    A column of that name is replaced.
+    A column of that name is replaced. The order within a shard is random, but
+    the same in every run. Rows that are equal in all columns are told apart by
+    a number, so that they come apart too, instead of one behind the other.
 
-    A shard's rows are cut into parts by a hash of all their columns; each
-    part is numbered alone and starts where the parts before it end. No task
-    holds a whole shard.
+    A shard's rows are cut into parts by the same random numbers; each part is
+    numbered alone and starts where the parts before it end. No task holds a
+    whole shard, nor all copies of a row.
     """
     docs = docs.drop("slot")
-    part = F.pmod(F.xxhash64(*docs.columns), F.lit(PARTS))
-    sizes = docs.groupBy(F.col(column).alias("in"), part.alias("at")).agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("in").orderBy("at").rowsBetween(-PARTS, -1))
+    parts = F.lit(1 + docs.count() // ROWS_PER_PART)
+    counted = docs.select(F.struct(*docs.columns).alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    drawn = F.xxhash64("row", "copy")
+    every = counted.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).select(
+        "row", F.col(f"row.{column}").alias("shard_of"), drawn.alias("by"), F.pmod(F.xxhash64(drawn), parts).alias("part_of"))
+    sizes = every.groupBy(F.col("shard_of").alias("in"), F.col("part_of").alias("at")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("in").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("in", "at", F.coalesce(before, F.lit(0)).alias("start"))
-    rank = F.row_number().over(Window.partitionBy("shard_of", "part_of").orderBy("by"))
-    ranked = docs.select(F.struct(*docs.columns).alias("row"), F.col(column).alias("shard_of"),
-                         part.alias("part_of"), F.xxhash64(*docs.columns).alias("by")).withColumn("rank", rank)
+    ranked = every.withColumn("rank", F.row_number().over(Window.partitionBy("shard_of", "part_of").orderBy("by")))
     return ranked.join(starts, (F.col("shard_of") == F.col("in")) & (F.col("part_of") == F.col("at"))).select(
         "row.*", (F.col("start") + F.col("rank") - 1).alias("slot"))
