@@ -21,7 +21,7 @@ from collections import Counter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.context import stored
@@ -30,14 +30,22 @@ from rookery.llm.batches import map_columns
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "math", "object",
           "select", "button", "audio", "video", "canvas"}
+#: Those among them that may hold others of their name. The rest end before the next of their name.
+NESTED = {"template", "svg", "math", "object"}
 #: Elements that hold page furniture.
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
-#: Words in a class, id or role that mark page furniture.
+#: Words in a class, id or role that mark page furniture, alone or beside words of STRUCTURE.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+STRUCTURE = {
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "col", "container", "content", "group",
+    "icons", "inner", "item", "items", "js", "left", "link", "links", "list", "main", "outer", "page", "panel", "post",
+    "posts", "right", "row", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
+#: Elements whose id is an anchor named after their text.
+TITLED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figure", "table"}
 #: Elements that run on within a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small", "span", "strike",
@@ -48,21 +56,44 @@ ARTICLE = {"article", "main"}
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)"
     r"(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>", re.S)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
 #: How a line stands on its page.
 OPEN, IN_ARTICLE, OUT = 0, 1, 2
 
 
+def _is_furniture(name: str) -> bool:
+    """Whether a class, id or role marks page furniture: ``ad-box`` does, ``share-price`` does not."""
+    words = {w for w in re.split(r"[^a-z0-9]+|[0-9]+$", name) if w}
+    return not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | STRUCTURE
+
+
+def _end_of_silence(page: str, name: str, at: int) -> int:
+    """Where an element whose content is no text ends, or ``at`` if it is never closed."""
+    step = re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I)
+    depth = 1
+    for tag in step.finditer(page, at):
+        if tag[1]:
+            depth -= 1
+        elif name in NESTED:
+            depth += not tag[0].endswith("/>")
+        elif name not in ("script", "style"):
+            return at
+        if not depth:
+            return tag.end()
+    return len(page) if name in ("script", "style") else at
+
+
 def _standing(name: str, rest: str, within: int) -> int:
     """How lines inside an element stand, given how the element itself does."""
     if within == OUT or name in SILENT or name in FURNITURE or name == "header" and within == OPEN:
         return OUT
     if name not in ("html", "body") and rest:
-        marks = {w for m in _MARKS.finditer(rest) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-        if marks & FURNITURE_NAMES or _HIDDEN.search(rest):
+        marks = [m for m in _MARKS.finditer(rest) if m[1].lower() != "id" or name not in TITLED]
+        names = [n for m in marks for n in (m[2] or m[3] or m[4] or "").lower().split()]
+        if _HIDDEN.search(rest) or any(map(_is_furniture, names)):
             return OUT
-        if "main" in marks:
+        if "main" in names:
             return IN_ARTICLE
     return IN_ARTICLE if name in ARTICLE else within
 
@@ -74,7 +105,7 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
     Elements that are left open end with the element around them.
     """
     page = page or ""
-    lines, text, stack, opened, at, standing = [], [], [], Counter(), 0, OPEN
+    lines, text, stack, opened, unclosed, at, standing = [], [], [], Counter(), set(), 0, OPEN
 
     def close_line():
         line = " ".join(html.unescape("".join(text)).split())
@@ -101,8 +132,12 @@ def lines_of(page: str | None) -> list[tuple[str, int]]:
                     standing = outer
                     break
         elif name in SILENT:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = position = end.end() if end else len(page)
+            if not piece["rest"].endswith("/") and name not in unclosed:
+                end = _end_of_silence(page, name, at)
+                # Without an end here there is none further on either, unless another one begins before.
+                if end == at and f"</{name}" not in page[at:].lower():
+                    unclosed.add(name)
+                at = position = end
         elif name not in VOID and not piece["rest"].endswith("/"):
             inner = _standing(name, piece["rest"], standing)
             if inner != standing:
@@ -164,31 +199,47 @@ def shared_lines(a: list[int], b: list[int]) -> list[int]:
 
 def _url_path(url: str):
     """Host and path of a URL in lower case, without query, fragment, suffix and final slash."""
-    plain = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
-    return F.regexp_replace(plain, r"(\.[a-z]{3,5})?/*$", "")
+    plain = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"^[a-z][a-z0-9+.-]*://|[?#].*$|/+$", "")
+    plain = F.regexp_replace(plain, r"/+$", "")
+    return F.regexp_replace(plain, r"(/[^/]*)\.[a-z]{3,5}$", "$1")
+
+
+def _folders_shared(a: str, b: str) -> Column:
+    """How many folders two paths have in common from the host on; NULL if one path is."""
+    mine, theirs = F.split(a, "/"), F.split(b, "/")
+    same = F.zip_with(mine, theirs, lambda x, y: x.eqNullSafe(y))
+    return F.when(F.col(b).isNotNull(), F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)), F.size(same) + 1) - 1)
 
 
 def nearest_pages(lines: DataFrame) -> DataFrame:
     """``(row, other)``: the lines of the page of the same host with the nearest path.
 
-    ``lines`` has ``(row, path, hashes)``. The nearest page shares the deepest
-    folder; among several, the one with the first or else the last path is
-    taken, whichever is another path than the page's own. Each folder thus
-    offers two pages, however many it holds. Pages alone on their host are
-    absent.
+    ``lines`` has ``(row, path, hashes)``. In the order of all paths, the
+    nearest is the one before or the one after a page's own, whichever shares
+    more folders; if both share as many, it is the one before. Pages alone on
+    their host are absent.
+
+    Paths are sorted in ranges of equal size. A range also sees the last path
+    of the range before and the first one of that after it, so a host of any
+    size is compared whole without meeting in one task.
     """
-    parts = F.split("path", "/")
-    folders = lines.where("path <> ''").select("row", "path", "hashes", F.explode(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("folder")))).alias("f"),
-    ).select("row", "path", "hashes", "f.*")
+    pages = lines.where("path <> ''").groupBy("path").agg(F.min("hashes").alias("hashes"))
+    ranged = stored(pages.repartitionByRange("path").withColumn("range", F.spark_partition_id()), "page-ranges")
+    by_range = Window.orderBy("range")
     page = F.struct("path", "hashes")
-    # Stored, so that Spark knows its size and a site with very many pages need not meet in one task.
-    offers = stored(folders.groupBy("depth", "folder").agg(F.min(page).alias("first"), F.max(page).alias("last")).where(
-        F.col("first.path") != F.col("last.path")), "page-folders")
-    other = F.when(F.col("path") != F.col("first.path"), F.col("first.hashes")).otherwise(F.col("last.hashes"))
-    return folders.drop("hashes").join(offers, ["depth", "folder"]).groupBy("row").agg(
-        F.max_by(other, "depth").alias("other"))
+    # Two pages for each range.
+    edges = ranged.groupBy("range").agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    seams = edges.select("range", F.lag("last").over(by_range).alias("before"), F.lead("first").over(by_range).alias(
+        "after")).select("range", F.explode(F.array("before", "after")).alias("p")).where("p is not null")
+    every = ranged.select("path", "hashes", "range", F.lit(True).alias("own")).union(
+        seams.select("p.path", "p.hashes", "range", F.lit(False)))
+    in_order = Window.partitionBy("range").orderBy("path")
+    beside = every.select("path", "own", F.lag(page).over(in_order).alias("before"),
+                          F.lead(page).over(in_order).alias("after")).where("own")
+    earlier, later = (F.coalesce(_folders_shared("path", c), F.lit(0)) for c in ("before.path", "after.path"))
+    nearest = beside.where(F.greatest(earlier, later) > 0).select(
+        F.col("path").alias("of"), F.when(earlier >= later, F.col("before.hashes")).otherwise(F.col("after.hashes")).alias("other"))
+    return lines.join(nearest, F.col("path") == F.col("of")).select("row", "other")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
