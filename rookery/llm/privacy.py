@@ -2,13 +2,14 @@
 
 Mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. Removing them is not enough when the words next to one name the
-same person: if a word occurs almost only beside one address, it reveals the
-address. The corpus tells how strongly: over all documents, the share of a
-word's documents in which it stands beside the protected entity, against the
-entity's own frequency, is the information that the word discloses. Words
-above both thresholds are removed too, wherever they stand in a document that
-holds the entity. This holds for entities of any frequency: most people's data
-occurs in one or two documents.
+same person: if a word occurs almost only in texts where it stands beside one
+address, it reveals the address. The corpus tells how strongly: the share of a
+word's places that lie in such documents, against the entity's own frequency,
+is the information that the word discloses. Words above both thresholds are
+removed too, wherever they stand in a document that holds the entity. This
+holds for entities of any frequency, as most people's data occurs in one or two
+documents. One place counts as having no such document, so a word that occurs
+once in the corpus proves nothing.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from rookery.llm.vocabulary import WordHashes, slices, words_of
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on each side of an entity that count as beside it.
 BESIDE = 6
-#: Share of a word's documents in which it stands beside the entity.
-LEAST_SHARE = 0.5
+#: Share of a word's places, and one more, that lie in documents where it stands beside the entity.
+LEAST_SHARE = 0.6
 #: Information in bits that the word gives about the entity.
 LEAST_BITS = 4.0
 
@@ -42,7 +43,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^ \t-\r]+")
+# A word without the punctuation around it.
+_WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f](?:[^ \t-\r]*[^\x00-/:-@\[-`{-\x7f])?")
+_PUNCTUATION = bytes(range(48)) + b":;<=>?@[\\]^_`{|}~\x7f"
 
 
 def _emails(text: str):
@@ -148,29 +151,30 @@ def _signed_hash(data: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(term, documents)``: in how many documents each word occurs, by hash."""
+def word_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(term, places)``: how often each word occurs, by hash."""
     def run(texts):
         memo = WordHashes()
         for part in slices(texts):
-            own = [memo.of(list(set(words_of(t)))) for t in texts[part]]
-            term, documents = np.unique(np.concatenate(own), return_counts=True)
-            yield {"term": term.view(np.int64), "documents": documents}
+            words = [w.strip(_PUNCTUATION) for t in texts[part] for w in words_of(t)]
+            term, places = np.unique(memo.of(words), return_counts=True)
+            yield {"term": term.view(np.int64), "places": places}
 
-    counted = map_columns(docs.select(F.col(text).cast("binary")), run, "term long, documents long")
-    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+    counted = map_columns(docs.select(F.col(text).cast("binary")), run, "term long, places long")
+    return counted.groupBy("term").agg(F.sum("places").alias("places"))
 
 
 def revealing_terms(near: DataFrame, held: DataFrame, frequencies: DataFrame, documents: int,
                     least_share: float, least_bits: float) -> DataFrame:
     """``(entity, term, bits)`` of words that disclose an entity.
 
-    ``near`` has a row ``(row, entity, term)`` for each word beside an
-    entity, and ``held`` one ``(row, entity)`` for each entity of a row.
+    ``near`` has a row ``(row, entity, term, within)`` for each word beside an
+    entity, ``within`` counting the word's places in that document, and
+    ``held`` one ``(row, entity)`` for each entity of a row.
     """
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("together"))
+    pairs = near.distinct().groupBy("entity", "term").agg(F.sum("within").alias("together"))
     holding = held.groupBy("entity").agg(F.count("*").alias("holding"))
-    share = F.col("together") / F.col("documents")
+    share = F.col("together") / (F.col("places") + 1)
     return pairs.join(holding, "entity").join(frequencies, "term").select(
         "entity", "term", share.alias("share"),
         F.log2(share * documents / F.col("holding")).alias("bits"),
@@ -191,24 +195,27 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def run(rows, keys, texts):
         found = [entities(t or "") for t in texts]
+        words = [word_places(t, f) if f else [] for t, f in zip(texts, found)]
+        counts = [{w["term"]: len(w["places"]) for w in ws} for ws in words]
         yield {"row": rows, key: keys,
                "found": [[{"start": a, "rank": KINDS.index(k), "kind": k, "end": b} for k, a, b in f] for f in found],
                "held": [list({entity_hash(k, t[a:b]) for k, a, b in f}) for t, f in zip(texts, found)],
-               "near": [beside(t, f) if f else [] for t, f in zip(texts, found)],
-               "words": [word_places(t, f) if f else [] for t, f in zip(texts, found)]}
+               "near": [[n | {"within": c.get(n["term"], 0)} for n in beside(t, f)] if f else []
+                        for t, f, c in zip(texts, found, counts)],
+               "words": words}
 
     span = "struct<start: long, rank: int, kind: string, end: long>"
     every = stored(map_columns(
         docs.select(F.monotonically_increasing_id(), key, text), run,
         f"row long, `{key}` {kind}, found array<{span}>, "
-        "held array<long>, near array<struct<entity: long, term: long>>, "
+        "held array<long>, near array<struct<entity: long, term: long, within: long>>, "
         "words array<struct<term: long, places: array<struct<start: long, end: long>>>>"), "private-entities")
     near = every.select("row", F.explode("near").alias("x")).select("row", "x.*")
     held = every.select("row", F.explode("held").alias("entity"))
     telling = stored(revealing_terms(
-        near, held, document_frequencies(docs, text), every.count(), least_share, least_bits), "private-terms")
+        near, held, word_frequencies(docs, text), every.count(), least_share, least_bits), "private-terms")
     words = every.select("row", F.explode("words").alias("x")).select("row", "x.*")
-    # A word stands beside few entities in half of its documents, so this join stays small however common an entity is.
+    # Few entities can hold most of a word's places, so this join stays small however common an entity is.
     marked = words.select("row", "term").join(telling, "term").join(
         held, ["row", "entity"], "left_semi").select("row", "term").distinct()
     terms = words.join(marked, ["row", "term"]).groupBy("row").agg(F.flatten(F.collect_list(F.transform(
