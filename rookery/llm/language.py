@@ -199,16 +199,22 @@ def identify(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text
                        f"`{key}` {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is undetermined.
-
-    These are only the rows without a letter, with or without a network. A
-    text in a language that the network has not learned stays, whatever its
-    score. Each row is judged by its own text, also where keys are NULL or
-    repeat.
+def keep_identified(docs: DataFrame, net: ByteNetwork | None, key: str = "doc_id", text: str = "text",
+                    lang: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose language cannot be told.
+
+    These are the rows without a letter, with or without a network, and rows
+    without a label whose score is below that of every labelled text: the
+    network is less sure of them than of any text known to be in a language
+    that it has learned. Without labelled rows no score is too low. Each row is
+    judged by its own text, also where keys are NULL or repeat.
     """
     if net is None:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    marked = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"))
-    rejected = identify(marked, net, "mark", "text").where(F.col("lang_pred") == UNDETERMINED).select("mark")
+    marks = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"), F.col(lang).alias("label"))
+    scored = stored(identify(marks, net, "mark", "text"), "language-scores")
+    lettered = F.col("lang_pred") != UNDETERMINED
+    labelled = marks.where("label IS NOT NULL").select("mark")
+    least = scored.where(lettered).join(labelled, "mark", "left_semi").agg(F.min("score")).first()[0] or 0.0
+    rejected = scored.where(~lettered | (F.col("score") < least)).select("mark")
     return without(docs, stored(rejected.distinct(), "language-rejected"), key, text)

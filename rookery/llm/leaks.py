@@ -6,7 +6,8 @@ passage with at most ``k`` edits shares at least ``n + 1 - q (k + 1)`` of the
 item's ``n + 1 - q`` character q-grams, and all of these lie on few
 neighbouring diagonals (place in the document minus place in the item). Shared
 q-grams are therefore counted in overlapping diagonal bands; bands with enough
-of them are verified by a banded alignment.
+of them are verified by a banded alignment. Items shorter than a q-gram are
+searched for as whole words, without edits.
 
 Case and the kind and length of white space don't count.
 """
@@ -56,8 +57,12 @@ class Index:
     """The q-grams of a block of items, sorted, with a table of those that occur."""
 
     def __init__(self, items: list[tuple[object, str]]):
+        self.short = [(k, t) for k, t in items if len(t) < GRAM]
+        items = [(k, t) for k, t in items if len(t) >= GRAM]
         self.keys = [k for k, _ in items]
         self.texts = [t for _, t in items]
+        if not items:
+            return
         found = [grams(t) for t in self.texts]
         every = np.concatenate(found)
         order = np.argsort(every, kind="stable")
@@ -106,13 +111,22 @@ class Index:
         """``(item key, start, end, edits)`` of the best passage of each leaked item."""
         best: dict[int, tuple[int, int, int]] = {}
         letters = None
-        for item, first in self.bands(text):
+        for item, first in self.bands(text) if self.texts else []:
             if letters is None:
                 letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
             edits, start, end = align(self.texts[item], letters, first, first + 2 * int(self.width[item]))
             if edits <= self.edits[item]:
                 best[item] = min(best.get(item, (edits, start, end)), (edits, start, end))
-        return [(self.keys[i], start, end, edits) for i, (edits, start, end) in best.items()]
+        short = [(k, at, at + len(t), 0) for k, t in self.short if (at := whole_words(t, text)) >= 0]
+        return short + [(self.keys[i], start, end, edits) for i, (edits, start, end) in best.items()]
+
+
+def whole_words(item: str, text: str) -> int:
+    """Where ``item`` first stands in ``text`` without a letter or digit next to it, or -1."""
+    at = text.find(item)
+    while at >= 0 and (text[at - 1:at].isalnum() or text[at + len(item):at + len(item) + 1].isalnum()):
+        at = text.find(item, at + 1)
+    return at
 
 
 def align(item: str, letters: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
@@ -140,13 +154,13 @@ def align(item: str, letters: np.ndarray, first: int, last: int) -> tuple[int, i
 
 def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[object, str]]]:
     """The items in blocks of bounded size, by a hash of the item."""
-    used = items.where(F.length(text) >= GRAM).select(key, text)
+    used = items.where(F.length(text) > 0).select(key, text)
     total = used.agg(F.coalesce(F.sum(F.length(text)), F.lit(0))).first()[0]
     count = -(-total // BLOCK_CHARS)
     part = F.pmod(F.xxhash64(key, text), F.lit(max(1, count)))
     for number in range(count):
         rows = [(r[0], normal(r[1])) for r in used.where(part == number).collect()]
-        if rows := [r for r in rows if len(r[1]) >= GRAM]:
+        if rows := [r for r in rows if r[1]]:
             yield rows
 
 
@@ -156,9 +170,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     One row per document row and leaked item, for its passage with the fewest
     edits; ``start`` and ``end`` count characters of the document in lower
-    case with single spaces. NULL and empty texts hold nothing, and items of
-    fewer than eight characters are never found. Without items or documents
-    the result is empty. Items are sent to the executors in blocks of bounded
+    case with single spaces. NULL and empty texts hold nothing, and empty items
+    are never found. Without items or documents the result is empty. Items are sent to the executors in blocks of bounded
     size, each of which is compared with all documents.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, key), (items, item_key)))
@@ -179,8 +192,8 @@ def remove_leaked(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
                   item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of any item.
 
-    Each row is judged by its own text, also where keys are NULL or repeat.
+    Items shorter than a q-gram are left out: clean texts hold them by chance. Each row is judged by its own text, also where keys are NULL or repeat.
     """
     marked = docs.select(row_mark(docs, key, text).alias("mark"), F.col(text).alias("text"))
-    leaks = find_leaks(marked, items, "mark", "text", item_key, item_text)
+    leaks = find_leaks(marked, items.where(F.length(F.trim(item_text)) >= GRAM), "mark", "text", item_key, item_text)
     return without(docs, stored(leaks.select("mark").distinct(), "leaked-rows"), key, text)

@@ -24,19 +24,20 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Short notices and telling lines of common licences, as words, with their labels.
+#: Short notices and telling lines of common licences, as words, with their labels and the word that
+#: names the licence, if one does.
 NOTICES = {
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the apache license version": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under a creative commons attribution": "cc",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
-    "subject to the terms of the mozilla public license": "mpl",
-    "redistribution and use in source and binary forms with or without modification": "bsd",
-    "this is free and unencumbered software released into the public domain": "unlicense",
-    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "licensed under the gnu general public license": ("gpl", "gnu"),
+    "licensed under the apache license version": ("apache", "apache"),
+    "released under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person obtaining a copy": ("mit", None),
+    "licensed under a creative commons attribution": ("cc-by", "attribution"),
+    "gnu lesser general public license": ("lgpl", "lesser"),
+    "gnu affero general public license": ("agpl", "affero"),
+    "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "redistribution and use in source and binary forms with or without modification": ("bsd", None),
+    "this is free and unencumbered software released into the public domain": ("unlicense", None),
+    "permission to use copy modify and or distribute this software for any purpose": ("isc", None),
 }
 
 #: One edit is allowed for so many characters of a notice.
@@ -47,10 +48,14 @@ _WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in
 
 
 class Notice:
-    """A notice, its edit budget, and the pieces one of which must occur exactly."""
+    """A notice, its edit budget, and the pieces one of which must occur exactly.
 
-    def __init__(self, words: str, label: str):
+    ``name`` may hold no edits: two of them turn one licence's name into another's.
+    """
+
+    def __init__(self, words: str, label: str, name: str | None = None):
         self.label, self.size = label, len(words)
+        self.name = f" {name} ".encode() if name else b""
         self.edits = len(words) // CHARS_PER_EDIT
         cuts = [len(words) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.pieces = [(a, words[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
@@ -72,6 +77,8 @@ class Notice:
             # Latin-1 gives one character for each byte, so offsets stay true.
             for m in self.pattern.finditer(text[max(start, reached):end].decode("latin-1")):
                 place = max(start, reached)
+                if self.name not in text[place + m.start():place + m.end()]:
+                    continue
                 found.append((place + m.start(), place + m.end(), sum(m.fuzzy_counts)))
             if found:
                 reached = max(reached, found[-1][1] - 1)
@@ -123,7 +130,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
               "score double, spans array<struct<label: string, first_word: long, end_word: long, edits: int>>")
 
     def run(keys, texts):
-        notices = [Notice(*x) for x in NOTICES.items()]
+        notices = [Notice(words, *licence) for words, licence in NOTICES.items()]
         rows = [scan(t, notices) for t in texts]
         yield {key: keys} | {k: [r[k] for r in rows] for k in (
             "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans")}

@@ -2,12 +2,14 @@
 
 Words and word pairs of the training texts are counted by Spark. The filter
 stores each of them once for every power of two that its count reaches, so a
-count is read back, to the nearest power, by asking for one power after the
-other until the filter says no. Every n-gram is stored, however rare, and the
+count is read back as a range, by asking for one power after the other until
+the filter says no. Every n-gram is stored, however rare, and the
 filter grows with their number. It is sent to all executors.
 
 The probability of a word is the share of its pair among the words that
-followed the one before, smoothed by the word's own frequency.
+followed the one before, smoothed by the word's own frequency. Counts are taken
+at the lower end of their range, but those divided by at the upper end, so that
+the probabilities of all words after one never add up to more than 1.
 
 Exact word counts are needed too, for a baseline score. Frequent words are
 looked up in a bounded table on the executors; the few rare ones are joined.
@@ -155,8 +157,11 @@ def join_blocks(blocks: DataFrame) -> Filter:
     return Filter(np.concatenate(parts), start, size)
 
 
-def estimated_counts(known: Filter, gram: np.ndarray) -> np.ndarray:
-    """Each n-gram's count as the filter remembers it: the middle of its power's range, or 0."""
+def least_counts(known: Filter, gram: np.ndarray) -> np.ndarray:
+    """The power of two that each n-gram's count reaches, as the filter remembers it, or 0.
+
+    The count itself is below twice that.
+    """
     found, left, reached = np.zeros(len(gram)), np.arange(len(gram)), 0
     while len(left):
         reached += 1
@@ -166,7 +171,7 @@ def estimated_counts(known: Filter, gram: np.ndarray) -> np.ndarray:
         for place in _places(own, reached, known.size[block]):
             held &= (known.table[start + (place >> 3)] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
         left = left[held]
-        found[left] = 1.0 if reached == 1 else 1.5 * 2.0 ** (reached - 1)
+        found[left] = 2.0 ** (reached - 1)
     return found
 
 
@@ -210,9 +215,9 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             tokens, first = token_hashes(texts[part], memo)
             word, at = np.unique(tokens, return_inverse=True)
             pair, pair_at = np.unique(pair_hashes(tokens), return_inverse=True)
-            seen = estimated_counts(table, word)
-            before = seen[np.roll(at, 1)]
-            together = np.minimum(estimated_counts(table, pair)[pair_at], before)
+            seen = least_counts(table, word)
+            before = np.maximum(2 * seen - 1, 0)[np.roll(at, 1)]
+            together = np.minimum(least_counts(table, pair)[pair_at], before)
             own = ((seen + 1) / (total + distinct + 1))[at]
             model = np.log10((together + SMOOTHING * own) / (before + SMOOTHING))
             place = np.minimum(np.searchsorted(known, word), max(0, len(known) - 1))

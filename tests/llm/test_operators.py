@@ -115,6 +115,12 @@ def test_leaks_with_edits_and_odd_texts(spark):
     assert leaks.find_leaks(docs_of(spark, texts), frame.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_whole_words(spark):
+    items = spark.createDataFrame([(0, "Oslo"), (1, "x = 2")], "item_id long, text string")
+    found = leaks.find_leaks(docs_of(spark, ["It is OSLO.", "Osloer x = 25", "so x  = 2"]), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1)]
+
+
 def test_licences(spark):
     texts = ["The MIT-License. mit license", "Licensed undr the Apache Licence, Version 2.0", None, "", "submit license",
              "gnu general public license gnu general public license", "cc, by me"]
@@ -126,6 +132,13 @@ def test_licences(spark):
     assert [(s.first_word, s.end_word, s.edits) for s in got[1].spans] == [(0, 6, 2)]
 
 
+def test_licence_names_are_exact(spark):
+    texts = ["Released under the MPL license", "licensed under a Creative Commons Attribution (CC BY) licence",
+             "Relased under the MIT licence"]
+    got = licences.scan_licences(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["", "cc-by", "mit"]
+
+
 def test_language_network_on_held_out_text(spark):
     rng = random.Random(2)
     parts = {"xx": ["ka", "ki", "zu"], "yy": ["lor", "men", "tis"], "zz": ["öß", "äch", "üng"]}
@@ -140,6 +153,12 @@ def test_language_network_on_held_out_text(spark):
     assert sum(r.lang_pred == t for r, t in zip(got, truth)) >= 98
     assert [(r.lang_pred, r.score) for r in got[100:]] == [("und", 0.0)] * 3
     assert language.keep_identified(docs, net).count() == 100
+    # Nothing of this is made of the parts that the network has seen.
+    strange = docs_of(spark, ["кот и пёс " * 9, "12 a"], lang=None).withColumn("doc_id", F.col("doc_id") + 500)
+    left = {r.doc_id for r in language.keep_identified(docs.union(strange), net).collect()}
+    assert set(range(100)) <= left and all(
+        (r.doc_id in left) == (r.lang_pred != "und" and r.score >= min(g.score for g in got[:100]))
+        for r in language.identify(strange, net).collect())
     assert language.training_sample(docs.limit(0), 5) == ([], [])
 
 
@@ -176,6 +195,17 @@ def test_word_pairs_seen_once_count(spark):
     assert shuffled.score == pytest.approx(3 * logs[0] + logs[1])
 
 
+def test_probabilities_after_a_word_add_up_to_one_at_most(spark):
+    # Made up so that "a" is seen 1,023 times, mostly before words that are seen twice.
+    training = docs_of(spark, [" ".join(f"a w{i} a w{i}" for i in range(511)) + " a z"])
+    words = ["a", "z"] + [f"w{i}" for i in range(511)]
+    texts = docs_of(spark, ["a"] + [f"a {w}" for w in words])
+    score = {r.doc_id: r.score for r in perplexity.score_texts(texts, training).collect()}
+    ends = {r.doc_id: r.score for r in perplexity.score_texts(docs_of(spark, words), training).collect()}
+    first = {w: 10 ** (ends[i]) for i, w in enumerate(words)}
+    assert sum(first.values()) <= 1 and sum(10 ** score[i] for i in score) <= 1
+
+
 def test_filter_blocks_grow_with_their_ngrams():
     rng = np.random.default_rng(1)
     grams = rng.integers(0, 1 << 64 - perplexity.BLOCKS, 60_000, np.uint64)
@@ -183,8 +213,8 @@ def test_filter_blocks_grow_with_their_ngrams():
     bits = perplexity.filled_block(grams[:30_000], counts)
     size = np.full(1 << perplexity.BLOCKS, 8 * len(bits), np.uint64)
     known = perplexity.Filter(np.frombuffer(bits, np.uint8), np.zeros(len(size), np.int64), size)
-    found = perplexity.estimated_counts(known, grams)
-    assert (found[:30_000] >= counts / 1.5).all()
+    found = perplexity.least_counts(known, grams)
+    assert (found[:30_000] > counts / 2).all()
     assert (found[:10_000] == 1).mean() > 0.98 and (found[30_000:] == 0).mean() > 0.98
 
 
@@ -240,6 +270,20 @@ def test_mixing_reaches_target_weights(spark):
         assert means == pytest.approx(rate, rel=1e-6) and table[-1] == pytest.approx(1)
 
 
+def test_mixing_draws_for_rows_without_keys(spark):
+    docs = docs_of(spark, [f"text {i}" for i in range(1000)]).withColumn("doc_id", F.lit(None).cast("long"))
+    for seed in range(4):
+        assert 850 < mixing.mix(docs, seed=seed).count() < 1150
+
+
+def test_copies_come_apart_in_shards(spark):
+    docs = docs_of(spark, [f"text {i}" for i in range(200)])
+    copies = docs.union(docs).union(docs)
+    rows = sharding.number_within_shards(sharding.place(copies, sharding.shard_tree(4))).orderBy("shard", "slot").collect()
+    assert len(rows) == 600
+    assert sum(a.doc_id == b.doc_id for a, b in zip(rows, rows[1:])) < 20
+
+
 def test_shards_only_move_into_the_new_one(spark):
     docs = docs_of(spark, [str(i) for i in range(4000)]).union(docs_of(spark, [None, ""]))
     tree = sharding.shard_tree(12, 2, 3)
@@ -265,9 +309,8 @@ def test_private_data_and_telling_words(spark):
     cut = lambda i: [(s.kind, texts[i][s.start:s.end]) for s in found[i]]
     assert cut(0) == [("email", "jo.0@mail.example.com")]
     assert ("term", "Zebulon") in cut(80) and ("phone", "+1 (202) 555-0143") in cut(80)
-    # These words occur in no other document, so each of them gives the entities beside it away.
-    assert cut(84) == [("term", "ip"), ("ip", "10.0.0.255"), ("term", "and"), ("term", "10.0.0.256;"), ("term", "card"),
-                       ("card", card), ("term", "é"), ("email", "x@y.example")]
+    # The words here met their entities once only, which proves nothing.
+    assert cut(84) == [("ip", "10.0.0.255"), ("card", card), ("email", "x@y.example")]
     assert not any(found[i] for i in range(85, 90))
     clean = privacy.find_private(docs_of(spark, texts)).join(docs_of(spark, texts), "doc_id").select(
         "doc_id", privacy.redact(F.col("text"), F.col("spans")).alias("t")).collect()
@@ -290,14 +333,20 @@ def test_rare_entities_have_telling_words(spark):
     filler = "one two three four five six seven"
     terms = telling_words(spark, [f"Marwick m@mail.example {filler}"] + [
         f"Tolland {filler} t@mail.example Tolland"] * 2 + [filler] * 60)
-    assert terms[:3] == [["Marwick"], ["Tolland"] * 2, ["Tolland"] * 2] and not any(terms[3:])
+    assert terms[:3] == [[], ["Tolland"] * 2, ["Tolland"] * 2] and not any(terms[3:])
+
+
+def test_names_beside_punctuation_are_telling_words(spark):
+    filler = "one two three four five six seven"
+    terms = telling_words(spark, [f"Dear Quillon, {filler} (Quillon) q@mail.example {filler} Yours, Quillon."] + [filler] * 60)
+    assert terms[0] == ["Quillon"] * 3 and not any(terms[1:])
 
 
 def test_texts_full_of_findings_take_little_time():
     mails = " ".join(f"a{i}@b.example word" for i in range(20_000))
     # Three words stand near each address on either side, fewer at both ends of the text.
     assert len(privacy.beside(mails, privacy.entities(mails))) == 20_000 * 6 - 9
-    notices = [licences.Notice(*x) for x in licences.NOTICES.items()]
+    notices = [licences.Notice(words, *licence) for words, licence in licences.NOTICES.items()]
     found = licences.scan(b"mit license " * 50_000, notices)
     assert (found["n_base"], found["last_word"]) == (50_000, 99_998)
     assert webtext.lines_of("<p>x</b>" * 50_000)[-1] == ("x", webtext.OPEN)
@@ -319,6 +368,35 @@ def test_page_text(spark):
     assert (got[5].text, got[6].text, got[6].n_chars, got[7].text) == ("just text", "", 0, "open")
 
 
+def test_page_texts_are_whole(spark):
+    lines = lambda page: [line for line, standing in webtext.lines_of(page) if standing == webtext.IN_ARTICLE]
+    assert lines("<article><p>a</p><svg/><p>b</p><svg><svg></svg>x</svg><p>c</p></article>") == ["a", "b", "c"]
+    assert lines("<article><p>a</p><button>Go<p>b</p></article>") == ["a", "Go", "b"]
+    assert lines("<article><p class='share-price'>a</p><p id=search>b</p><div class='ad-box'>x</div></article>") == ["a", "b"]
+    assert lines("<article>a<script>x") == ["a"]
+
+
+def test_nearest_pages_are_neighbours(spark):
+    rng = random.Random(9)
+    paths = [f"shop.example/n/{i:02}" for i in range(50)] + ["shop.example", "other.example/a", "third.example/a/b", "third.example/c"]
+    paths += [f"shop.example/{rng.choice('xyz')}/{rng.randrange(99)}" for _ in range(40)]
+    frame = spark.createDataFrame([(i, p, [i]) for i, p in enumerate(paths)], "row long, path string, hashes array<long>")
+    got = {r.row: paths[r.other[0]] for r in webtext.nearest_pages(frame).collect()}
+
+    def shared(a, b):
+        a, b = a.split("/"), b.split("/")
+        return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    order = sorted(set(paths))
+    for i, path in enumerate(paths):
+        best = max((shared(path, p) for p in order if p != path), default=0)
+        assert (i in got) == (best > 0)
+        if best:
+            assert shared(path, got[i]) == best and abs(order.index(got[i]) - order.index(path)) == 1
+    urls = spark.createDataFrame([("http://shop.com/",), ("http://shop.com/n/1.html?x",), ("https://a.b.org",)], "url string")
+    assert [r[0] for r in urls.select(webtext._url_path("url")).collect()] == ["shop.com", "shop.com/n/1", "a.b.org"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(200):
