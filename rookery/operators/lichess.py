@@ -63,6 +63,16 @@ def lichess_titles(exports: DataFrame) -> DataFrame:
     ).where(F.col("title").isNotNull())
 
 
+def lichess_profiles(exports: DataFrame) -> DataFrame:
+    """``(username, title, patron)`` of every named player, as in the latest game that names them."""
+    game = exports.select(parsed_game().alias("g"))
+    users = game.select(F.struct("g.lastMoveAt", "g.id").alias("seen"),
+                        F.explode(F.array("g.players.white.user", "g.players.black.user")).alias("user"))
+    return users.where("user.name IS NOT NULL").groupBy(F.col("user.name").alias("username")).agg(
+        F.max_by("user", "seen").alias("user")).select(
+        "username", "user.title", F.coalesce("user.patron", F.lit(False)).alias("patron"))
+
+
 def latest_games_per_player(raw: DataFrame, n: int | None = 50) -> DataFrame:
     """Each export player's ``n`` most recent distinct games, as a download cap keeps them.
 

@@ -39,7 +39,7 @@ from rookery.operators.chessdotcom import (
     raw_games_from_elements,
 )
 from rookery.operators.flatten import union_ragged
-from rookery.operators.lichess import latest_games_per_player, lichess_titles
+from rookery.operators.lichess import latest_games_per_player, lichess_profiles, lichess_titles
 from rookery.operators.quality import enforce, key_checks, referential_checks
 from rookery.operators.star import (
     BuildCounts,
@@ -77,6 +77,7 @@ from rookery.sources.storage import (
     write_raw,
     write_table,
 )
+from rookery.sources.warehouse import describe_columns, export_tables, exported
 
 log = logging.getLogger(__name__)
 
@@ -538,6 +539,24 @@ def player_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return gm.player_sessions(gm.typed_games(_kept(spark, landing_dir)))
 
 
+def player_dimension_extended(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store the players with titles and lifetime figures, and return them."""
+    out = out or new_work_dir(spark, "players")
+    profiles = lichess_profiles(_landing(spark, landing_dir).lichess_exports)
+    write_table(pl.extended_players(_star(spark, landing_dir), profiles), out, "dim/player_extended", mode="overwrite")
+    return read_table(spark, out, "dim/player_extended")
+
+
+def warehouse_export(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
+    """Store the star, export its tables for a data warehouse, and describe every exported column."""
+    out = out or new_work_dir(spark, "warehouse")
+    star_schema_build(spark, landing_dir, out)
+    star = stored_star(spark, out)
+    tables = {"games": star.fact, **{name: star.dimension(name) for name in DIMENSIONS}}
+    export_tables(tables, out)
+    return describe_columns({name: exported(spark, out, name) for name in tables})
+
+
 def opening_dimension_extended(spark: SparkSession, landing_dir: str, out: str | None = None) -> DataFrame:
     """Store the openings with ECO codes and a name that both sites share, and return them."""
     out = out or new_work_dir(spark, "openings")
@@ -641,6 +660,10 @@ def player_monthly_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pl.player_monthly_activity(_star(spark, landing_dir))
 
 
+def monthly_leaderboards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return pl.monthly_leaderboards(_star(spark, landing_dir))
+
+
 def head_to_head_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pl.head_to_head_records(_star(spark, landing_dir))
 

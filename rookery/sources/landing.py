@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.schemas import flat_schema
+from rookery.sources.storage import files_below
 
 LANDING_SCHEMAS = {
     "lichess_exports": flat_schema(
@@ -47,15 +48,7 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, root: str) -> tuple:
     """Path, size and time of every landed payload file, to tell whether anything new has landed."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for name in LANDING_SCHEMAS:
-        path = jvm.org.apache.hadoop.fs.Path(landing_path(root, name))
-        files = path.getFileSystem(conf).listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(found))
+    return tuple(f for name in LANDING_SCHEMAS for f in files_below(spark, landing_path(root, name)))
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of every file below ``path``, in order."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hpath, found = jvm.org.apache.hadoop.fs.Path(path), []
+    files = hpath.getFileSystem(conf).listFiles(hpath, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 # ----------------------------------------------------------------- raw --
 
 def write_raw(df: DataFrame, root: str, platform: str) -> None:

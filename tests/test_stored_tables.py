@@ -12,6 +12,7 @@ from rookery.plans import jobs
 from rookery.sources import compaction
 from rookery.sources.landing import LANDING_SCHEMAS
 from rookery.sources.storage import read_fact, read_raw, table_path, write_fact
+from rookery.sources.warehouse import exported
 from rookery.streaming import jobs as streaming
 from tests.compare import spark_rows
 
@@ -144,3 +145,17 @@ def test_older_raw_files_without_a_field_read_as_one_table(spark, data_dir, scra
     assert again.count() == before and again.columns == raw.columns
     assert again.where(F.col("export_user") == newest.export_user).where(
         F.unix_micros("fetched_at") == newest.download).where("opening_ply is not null").count() == 0
+
+
+def test_exported_tables_are_those_in_the_manifests(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for _ in range(2):
+        columns = jobs.warehouse_export(spark, folder, out=scratch_dir)
+    star = jobs.stored_star(spark, scratch_dir)
+    games = exported(spark, scratch_dir, "games")
+    assert games.columns == star.fact.columns and spark_rows(games) == spark_rows(star.fact)
+    assert len({os.path.dirname(f) for f in games.inputFiles()}) == 1
+    found = {(r.table_name, r.column_name): r for r in columns.collect()}
+    assert found["games", "year"].position == 2 and found["games", "year"].max_bytes is None
+    longest = star.player.agg(F.max(F.octet_length("username")), F.count("*")).first()
+    assert (found["player", "username"].max_bytes, found["player", "username"].row_count) == tuple(longest)
