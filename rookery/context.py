@@ -2,9 +2,9 @@
 
 Jobs that must store tables (raw games, the star schema, streaming state)
 write below the shared folder the cluster names in ``spark.checkpoint.dir``,
-so every executor sees them and they survive the loss of any executor. Where
-that setting is missing, a folder below the session's warehouse takes its
-place, which lies on the session's own file system.
+so every executor sees them and they survive the loss of any executor. A
+session on a single machine may leave the setting out; a folder below its
+warehouse then takes its place.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ _intermediate: list[str] = []
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if needed.
 
-    Reads ``spark.checkpoint.dir`` from the session; when it is unset, a
-    folder below ``spark.sql.warehouse.dir`` is registered instead.
+    Reads ``spark.checkpoint.dir`` from the session; when it is unset on a
+    single machine, a folder below ``spark.sql.warehouse.dir`` is registered
+    instead. On a cluster that folder could be another disk on every machine,
+    so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         conf = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()

@@ -398,28 +398,30 @@ def load_star_increment(
     ids not yet stored, NULL matching NULL), then fact rows whose game id is
     not yet stored, then the record of the downloads this run saw. A rerun
     finds everything already stored and adds nothing; a run stopped part-way
-    adds exactly what is missing. Both key checks are enforced on the stored
-    fact afterwards.
+    adds exactly what is missing. Both key checks are enforced afterwards on
+    the stored years that the run could change.
     """
-    b = build.star_build(_not_loaded(spark, landing, out), for_fact_only=True)
-    fact_path = table_path(out, "game")
-    kept = b.kept
-    if path_exists(spark, fact_path):
-        stored_keys = read_fact(spark, out).select("game_id")
-        kept = kept.join(stored_keys, "game_id", "left_anti")
-    new = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    found = build.star_build(_not_loaded(spark, landing, out), for_fact_only=True).kept.withColumn(
+        "year", F.year(F.col("game_end_date").try_cast("date"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # A game's year is part of its key, so only the years that new games fall into are read and checked.
+        years = F.col("year").isin([r.year for r in found.select("year").distinct().collect()])
+        new = found.drop("year")
+        if path_exists(spark, table_path(out, "game")):
+            held = read_fact(spark, out).where(years).select("game_id")
+            # Stored, since the fact is about to change.
+            new = stored(new.join(held, "game_id", "left_anti"), "new-games")
         for name in DIMENSIONS:
             cand = dimension(new, name)
             if path_exists(spark, table_path(out, name)):
-                stored = read_table(spark, out, name).select(F.col("id").alias("_sid"))
-                cand = cand.join(stored, cand["id"].eqNullSafe(stored["_sid"]), "left_anti")
+                ids = read_table(spark, out, name).select(F.col("id").alias("_sid"))
+                cand = cand.join(ids, cand["id"].eqNullSafe(ids["_sid"]), "left_anti")
             write_table(cand, out, name, mode="append")
         write_fact(to_fact(new), out, mode="append")
     finally:
-        new.unpersist()
+        found.unpersist()
     _record_downloads(spark, landing, out, run_id)
-    enforce(key_checks(read_fact(spark, out)))
+    enforce(key_checks(read_fact(spark, out).where(years)))
 
 
 def _not_loaded(spark: SparkSession, landing: Landing, out: str) -> Landing:
