@@ -223,23 +223,22 @@ def nearest_pages(lines: DataFrame) -> DataFrame:
     of the range before and the first one of that after it, so a host of any
     size is compared whole without meeting in one task.
     """
-    pages = lines.where("path <> ''").groupBy("path").agg(F.min("hashes").alias("hashes"))
+    # Only paths are sorted; the lines of the nearest page are fetched at the end.
+    pages = lines.where("path <> ''").select("path").distinct()
     ranged = stored(pages.repartitionByRange("path").withColumn("range", F.spark_partition_id()), "page-ranges")
-    by_range = Window.orderBy("range")
-    page = F.struct("path", "hashes")
-    # Two pages for each range.
-    edges = ranged.groupBy("range").agg(F.min(page).alias("first"), F.max(page).alias("last"))
+    by_range, in_order = Window.orderBy("range"), Window.partitionBy("range").orderBy("path")
+    # Two paths for each range.
+    edges = ranged.groupBy("range").agg(F.min("path").alias("first"), F.max("path").alias("last"))
     seams = edges.select("range", F.lag("last").over(by_range).alias("before"), F.lead("first").over(by_range).alias(
-        "after")).select("range", F.explode(F.array("before", "after")).alias("p")).where("p is not null")
-    every = ranged.select("path", "hashes", "range", F.lit(True).alias("own")).union(
-        seams.select("p.path", "p.hashes", "range", F.lit(False)))
-    in_order = Window.partitionBy("range").orderBy("path")
-    beside = every.select("path", "own", F.lag(page).over(in_order).alias("before"),
-                          F.lead(page).over(in_order).alias("after")).where("own")
-    earlier, later = (F.coalesce(_folders_shared("path", c), F.lit(0)) for c in ("before.path", "after.path"))
+        "after")).select("range", F.explode(F.array("before", "after")).alias("path")).where("path is not null")
+    every = ranged.withColumn("own", F.lit(True)).unionByName(seams.withColumn("own", F.lit(False)))
+    beside = every.select("path", "own", F.lag("path").over(in_order).alias("before"),
+                          F.lead("path").over(in_order).alias("after")).where("own")
+    earlier, later = (F.coalesce(_folders_shared("path", c), F.lit(0)) for c in ("before", "after"))
     nearest = beside.where(F.greatest(earlier, later) > 0).select(
-        F.col("path").alias("of"), F.when(earlier >= later, F.col("before.hashes")).otherwise(F.col("after.hashes")).alias("other"))
-    return lines.join(nearest, F.col("path") == F.col("of")).select("row", "other")
+        F.col("path").alias("of"), F.when(earlier >= later, F.col("before")).otherwise(F.col("after")).alias("near"))
+    found = lines.groupBy(F.col("path").alias("near")).agg(F.min("hashes").alias("other"))
+    return lines.select("row", "path").join(nearest, F.col("path") == F.col("of")).join(found, "near").select("row", "other")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
