@@ -1,4 +1,7 @@
-"""How tables are stored: order, buckets, merged files, catalog, payload fields, and landings without games."""
+"""How tables are stored: order, merged files, catalog, payload fields, exports, and landings without games.
+
+All payloads written here are made up for the tests.
+"""
 
 import json
 import os
