@@ -87,6 +87,19 @@ def _points(prints: DataFrame, masks: list[int]) -> DataFrame:
     return prints.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
 
 
+def _meetings(prints: DataFrame, radius: int) -> DataFrame:
+    """Every fingerprint under each point of its balls where it meets others, ``n`` in all."""
+    filed = None
+    for segment in HALVES:
+        own = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in segment))))
+        part = _points(prints, _ball(segment, radius)).select(
+            "fingerprint", F.lit(segment.start).alias("segment"), own.alias("own"),
+            own.bitwiseXOR(F.col("mask")).alias("point"))
+        filed = part if filed is None else filed.union(part)
+    meeting = filed.groupBy("segment", "point").agg(F.count("*").alias("n")).where("n > 1")
+    return filed.join(meeting.hint("merge"), ["segment", "point"])
+
+
 def links(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
     """``(a, b)``: links that connect exactly the fingerprints within ``max_bits``.
 
@@ -96,21 +109,17 @@ def links(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame
     limit; all that meet there are within the limit of each other, so a link
     from each to the smallest one connects them and the rows grow with the
     number of fingerprints, not its square.
+
+    Every join shuffles both sides. The planner takes a table of points to be as
+    small as the fingerprints it comes from and would send it whole through the
+    driver.
     """
     radius = (max_bits // 2 + 1) // 2
-    filed = None
-    for segment in HALVES:
-        own = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in segment))))
-        part = _points(prints, _ball(segment, radius)).select(
-            "fingerprint", F.lit(segment.start).alias("segment"), own.alias("own"),
-            own.bitwiseXOR(F.col("mask")).alias("point"))
-        filed = part if filed is None else filed.union(part)
-    meeting = filed.groupBy("segment", "point").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(filed.join(meeting, ["segment", "point"]), "simhash-meetings")
+    met = stored(_meetings(prints, radius), "simhash-meetings")
 
     few = met.where(F.col("n") <= crowded)
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    pairs = few.alias("a").join(few.alias("b"), ["segment", "point"]).where(
+    pairs = few.alias("a").join(few.alias("b").hint("merge"), ["segment", "point"]).where(
         (F.col("a.fingerprint") < F.col("b.fingerprint")) & (distance <= max_bits)
         & (F.col("point") == _shared_point(radius))
     ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
@@ -119,7 +128,7 @@ def links(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame
     near = _points(dense, _ball(range(64), max_bits // 2)).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point"))
     centres = near.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = near.join(centres, "point").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
+    stars = near.join(centres.hint("merge"), "point").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
     return pairs.union(stars).distinct()
 
 
@@ -140,12 +149,12 @@ def near_duplicate_groups(
     different = stored(every.groupBy("fingerprint").agg(F.min(key).alias("first")), "simhash-different")
     joined = components(links(different.select("fingerprint"), max_bits), "a", "b").select(
         F.col("node").alias("fingerprint"), "component")
-    grouped = joined.join(different, "fingerprint")
+    grouped = joined.join(different.hint("merge"), "fingerprint")
     smallest = grouped.groupBy("component").agg(F.min("first").alias("linked_first"))
-    linked = stored(grouped.join(smallest, "component").select("fingerprint", "linked_first"), "simhash-linked")
-    named = different.join(linked, "fingerprint", "left").select(
+    linked = stored(grouped.join(smallest.hint("merge"), "component").select("fingerprint", "linked_first"), "simhash-linked")
+    named = different.join(linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked_first", "first").alias("component_id"))
-    return every.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return every.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def keep_one_per_group(

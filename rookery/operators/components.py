@@ -5,7 +5,8 @@ neighbours, then its smaller ones, to the smallest node it knows. Components
 collapse to stars around their smallest node in a number of rounds that grows
 with the logarithm of the longest chain, and the loop ends only when a round
 changes nothing. A node with very many neighbours costs one partial minimum
-per task; its rows are never gathered.
+per task; its rows are never gathered. Nodes are joined by shuffles, so that no
+round sends a table through the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from rookery.context import IterationStore
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Each edge ``(u, v)`` with ``m``, the smallest of ``u`` and its ``v``."""
     lowest = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return edges.join(lowest, "u")
+    return edges.join(lowest.hint("shuffle_hash"), "u")
 
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -93,6 +93,12 @@ def test_links_connect_all_close_fingerprints(spark, crowded):
     assert groups(edges) == groups(close)
 
 
+def test_fingerprints_meet_without_passing_through_the_driver(spark):
+    frame = spark.range(100).withColumnRenamed("id", "fingerprint")
+    for found in (simhash._meetings(frame, 1), simhash.links(frame, 4)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_leaks_with_edits_and_odd_texts(spark):
     rng = random.Random(4)
     items = ["".join(rng.choices("abcde fgh", k=n)) for n in (40, 90, 200, 330)] + ["short", "", None]
