@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rookery.plans import jobs
 from rookery.sources.landing import Landing
-from rookery.sources.storage import read_fact, read_table
+from rookery.sources.storage import files_below, read_fact, read_raw, read_table, table_path, write_raw
 from tests.compare import spark_rows
 
 
@@ -70,3 +70,18 @@ def test_lichess_ingest_rerun_replaces_download(spark, data_dir, scratch_dir):
     first = spark_rows(jobs.lichess_export_ingest(spark, landing, out=scratch_dir))
     again = spark_rows(jobs.lichess_export_ingest(spark, landing, out=scratch_dir))
     assert first == again
+
+
+def test_raw_folder_has_one_file_however_many_tasks(spark, scratch_dir):
+    games = spark.range(0, 20000, numPartitions=6).selectExpr(
+        "concat('p', id % 5) AS player", "2024 AS year", "CAST(id % 3 AS int) AS month", "CAST(id AS int) AS element",
+        "sha1(string(id)) AS pgn")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "10k")
+    try:
+        write_raw(games, scratch_dir, "chessdotcom")
+    finally:
+        spark.conf.unset(size)
+    stored = [f for f, _, _ in files_below(spark, table_path(scratch_dir, "raw/chessdotcom")) if f.endswith(".parquet")]
+    assert len(stored) == 15
+    assert read_raw(spark, scratch_dir, "chessdotcom").select("element").distinct().count() == 20000
