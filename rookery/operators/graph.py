@@ -3,11 +3,11 @@
 Both are iterative DataFrame jobs over an edge table with one row per
 distinct (source, target) pair, so a player's edge count is bounded by their
 distinct opponents, not their games. Each iteration is a join of the current
-node values with the edges and a grouped aggregation; adaptive execution
-splits a skewed join partition (a player who met a huge share of everyone).
-Each iteration's state is written as a table in the session's checkpoint
-folder and read back, which cuts the plan history and survives the loss of
-an executor.
+node values with the edges and a grouped aggregation. The edges stay where
+they are and name players by numbers; only node values are shuffled, and no
+table passes through the driver. Each iteration's state is written as a table
+in the session's checkpoint folder and read back, which cuts the plan history
+and survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import IterationStore, checkpoint_root, stored
+from rookery.context import IterationStore, held_by, stored
 from rookery.operators.components import components
 from rookery.operators.star import Star
 
@@ -37,6 +37,19 @@ def loss_edges(star: Star) -> DataFrame:
     ).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def numbered(nodes: DataFrame) -> DataFrame:
+    """``(id, node)``: a number for each of the distinct ``nodes``, a table of one column."""
+    return stored(nodes.toDF("id").withColumn("node", F.monotonically_increasing_id()), "numbered-players")
+
+
+def with_numbers(edges: DataFrame, numbers: DataFrame, *ends: str) -> DataFrame:
+    """``edges`` with the ids in the columns ``ends`` replaced by their numbers."""
+    for end in ends:
+        edges = edges.withColumnRenamed(end, "id").join(numbers.hint("shuffle_hash"), "id").drop("id").withColumnRenamed(
+            "node", end)
+    return edges
+
+
 def pagerank(
     star: Star, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 400, check_every: int = 5
 ) -> DataFrame:
@@ -50,44 +63,41 @@ def pagerank(
     if that takes more than ``max_iter`` iterations.
     """
     spark = star.fact.sparkSession
-    checkpoint_root(spark)
-    nodes = _player_nodes(star).checkpoint()
-    n = nodes.count()
+    numbers = numbered(_player_nodes(star))
+    n = numbers.count()
     if n == 0:
         return spark.createDataFrame([], "username string, pagerank double")
-    edges = loss_edges(star)
+    edges = stored(with_numbers(loss_edges(star), numbers, "src", "dst"), "loss-edges")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm_edges = edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
+    shares = held_by(edges.join(out_w.hint("shuffle_hash"), "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "src")
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("p")
-    ).checkpoint()
-    base = (1.0 - damping) / n
     store = IterationStore(spark, "pagerank", keep=check_every + 1)
+    ranks = store.save(numbers.join(has_out.hint("shuffle_hash"), "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("p")))
+    base = (1.0 - damping) / n
     snapshot = ranks
     for step in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(
-            F.coalesce(F.sum("p"), F.lit(0.0)).alias("d")).withColumn("_one", F.lit(1))
-        contrib = ranks.join(norm_edges, ranks["node"] == norm_edges["src"]).groupBy("dst").agg(
+        # One row.
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("p"), F.lit(0.0)).alias("d"))
+        contrib = shares.join(ranks.hint("shuffle_hash"), F.col("src") == F.col("node")).groupBy("dst").agg(
             F.sum(F.col("p") * F.col("share")).alias("c"))
-        ranks = ranks.select("node", "has_out").withColumn("_one", F.lit(1)).join(
-            F.broadcast(dangling), "_one").join(contrib, F.col("node") == F.col("dst"), "left").select(
+        ranks = store.save(ranks.select("node", "has_out").join(
+            contrib.hint("shuffle_hash"), F.col("node") == F.col("dst"), "left").crossJoin(F.broadcast(dangling)).select(
             "node", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("p"),
-        )
-        ranks = store.save(ranks)
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("p")))
         if step % check_every == 0:
-            delta = ranks.alias("a").join(snapshot.alias("b"), "node").agg(
+            delta = ranks.alias("a").join(snapshot.alias("b").hint("shuffle_hash"), "node").agg(
                 F.sum(F.abs(F.col("a.p") - F.col("b.p")))).first()[0]
             snapshot = ranks
             if delta is not None and delta < tol:
                 break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
+    shares.unpersist()
     store.close()
     names = star.player.where(F.col("id").isNotNull())
-    return ranks.join(names, ranks["node"] == names["id"]).select(
+    return ranks.join(numbers.hint("shuffle_hash"), "node").join(names.hint("shuffle_hash"), "id").select(
         "username", F.col("p").alias("pagerank"))
 
 

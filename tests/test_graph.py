@@ -1,7 +1,9 @@
 """Graph jobs against direct computations on small built graphs."""
 
 import numpy as np
+import pytest
 
+from rookery.context import IterationStore
 from rookery.operators.graph import connected_components, pagerank
 from rookery.operators.star import build_star
 from rookery.schemas import LICHESS_STAGING
@@ -54,3 +56,17 @@ def test_pagerank(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for node in nodes:
         assert abs(got[node] - p[idx[node]]) < 1e-9
+
+
+@pytest.mark.parametrize("job", [pagerank])
+def test_no_players_pass_through_the_driver(spark, monkeypatch, job):
+    plans, save = [], IterationStore.save
+
+    def noted(store, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(store, df)
+
+    monkeypatch.setattr(IterationStore, "save", noted)
+    job(_star(spark))
+    # A broadcast goes through the driver. Only sums of one row may.
+    assert len(plans) > 1 and not [p for p in plans if "BroadcastHashJoin" in p]
