@@ -12,9 +12,10 @@ which keeps players who never won (or never lost) at a finite strength and
 makes the fit unique: the reference's fixed strength sets the scale, so
 no rescaling is needed between updates.
 
-Each iteration is one join of the pair table (one row per distinct pair of
-opponents) with the current strengths and one grouped sum, so no player's
-games are ever gathered in one place.
+Each iteration joins the pair table (one row per distinct pair of opponents)
+with the current strengths of both players and takes one grouped sum, so no
+player's games are ever gathered in one place. Pairs name players by numbers
+and are joined by shuffles, so that no strengths pass through the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.context import IterationStore, stored
+from rookery.context import IterationStore, held_by, stored
+from rookery.operators.graph import numbered, with_numbers
 from rookery.operators.star import Star
 
 
@@ -47,19 +49,22 @@ def bradley_terry(star: Star, tol: float = 1e-8, max_cycles: int = 1000) -> Data
     2008). The fit ends when an update moves no log-strength by more than
     ``tol``, and raises if ``max_cycles`` jumps don't suffice.
     """
-    pairs = stored(pair_results(star), "strength-pairs")
-    players = stored(pairs.groupBy("i").agg(F.sum("w").alias("wins"), F.sum("n").alias("games")), "strength-players")
+    results = stored(pair_results(star), "strength-results")
+    numbers = numbered(results.select("i").distinct())
+    results = stored(with_numbers(results, numbers, "i", "j"), "strength-pairs")
+    players = stored(results.groupBy("i").agg(F.sum("w").alias("wins"), F.sum("n").alias("games")), "strength-players")
+    pairs = held_by(results.select(F.col("i").alias("other"), F.col("j").alias("i"), "n"), "other")
     store = IterationStore(star.fact.sparkSession, "bradley-terry", keep=3)
 
     def update(state: DataFrame, old: str, new: str) -> DataFrame:
-        other = state.select(F.col("i").alias("j"), F.exp(old).alias("sj"))
-        met = pairs.join(state.select("i", F.exp(old).alias("s")), "i").join(other, "j").groupBy("i").agg(
-            F.sum(F.col("n") / (F.col("s") + F.col("sj"))).alias("d"))
-        # The virtual win and loss against the reference of strength 1.
-        return state.join(players, "i").join(met, "i").select(
+        others = state.select(F.col("i").alias("other"), F.exp(old).alias("s"))
+        # Both orders of a pair are there, so the rows of a player have all opponents.
+        met = pairs.join(others.hint("shuffle_hash"), "other").join(state.hint("shuffle_hash"), "i")
+        return met.groupBy(*state.columns).agg(F.sum(F.col("n") / (F.exp(old) + F.col("s"))).alias("d")).select(
+            # The virtual win and loss against the reference of strength 1.
             *state.columns, F.log((F.col("wins") + 1) / (F.col("d") + 2 / (F.exp(old) + 1))).alias(new))
 
-    state = players.select("i", F.lit(0.0).alias("x0"))
+    state = players.select("i", "wins", F.lit(0.0).alias("x0"))
     for _ in range(max_cycles):
         steps = store.save(update(store.save(update(state, "x0", "x1")), "x1", "x2"))
         first, turn = F.col("x1") - F.col("x0"), F.col("x2") - 2 * F.col("x1") + F.col("x0")
@@ -68,11 +73,13 @@ def bradley_terry(star: Star, tol: float = 1e-8, max_cycles: int = 1000) -> Data
         if moved is None or moved <= tol:
             break
         reach = max(1.0, (way / bend) ** 0.5) if bend else 1.0
-        state = steps.select("i", (F.col("x0") + 2 * reach * first + reach * reach * turn).alias("x0"))
+        state = steps.select("i", "wins", (F.col("x0") + 2 * reach * first + reach * reach * turn).alias("x0"))
     else:
         raise RuntimeError(f"strengths still change by more than {tol} after {max_cycles} cycles")
+    pairs.unpersist()
     store.close()
     names = star.player.where(F.col("id").isNotNull())
-    return steps.join(players, "i").join(names, F.col("i") == F.col("id")).select(
+    return steps.join(players.select("i", "games").hint("shuffle_hash"), "i").join(
+        numbers.hint("shuffle_hash"), F.col("i") == F.col("node")).join(names.hint("shuffle_hash"), "id").select(
         "username", F.exp("x2").alias("strength"), F.col("x2").alias("log_strength"),
         F.col("games").cast("bigint").alias("games"))

@@ -6,6 +6,7 @@ import pytest
 from rookery.context import IterationStore
 from rookery.operators.graph import connected_components, pagerank
 from rookery.operators.star import build_star
+from rookery.operators.strength import bradley_terry
 from rookery.schemas import LICHESS_STAGING
 
 GAMES = [("a", "b", "white"), ("b", "c", "white"), ("c", "a", "black"), ("a", "c", "white"),
@@ -58,7 +59,7 @@ def test_pagerank(spark):
         assert abs(got[node] - p[idx[node]]) < 1e-9
 
 
-@pytest.mark.parametrize("job", [pagerank])
+@pytest.mark.parametrize("job", [pagerank, bradley_terry])
 def test_no_players_pass_through_the_driver(spark, monkeypatch, job):
     plans, save = [], IterationStore.save
 
