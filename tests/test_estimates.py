@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from rookery.functions.pgn import register_pgn_functions
 from rookery.plans import jobs
 from rookery.plans.reference import BASE, SQL_DIR
 from tests.compare import duckdb_over
@@ -50,3 +51,14 @@ def test_every_view_and_function_answers(spark, landing):
     (games, players, ended), = _exact(landing, "SELECT (SELECT count(*) FROM fact), (SELECT count(*) FROM dim_player), "
                                                "(SELECT count(termination) FROM cstage)")
     assert (got["games"], got["player"], got["pgn_termination"]) == (games, players, ended)
+
+
+def test_raw_games_are_read_once(spark, monkeypatch, scratch_dir):
+    # A PGN made up for the test.
+    spark.createDataFrame([('[Termination "ann won on time"]\n',), (None,)], "pgn string").write.parquet(f"{scratch_dir}/raw")
+    spark.read.parquet(f"{scratch_dir}/raw").createOrReplaceTempView("chessdotcom_raw")
+    monkeypatch.setattr(jobs, "register_views", lambda *_: ["chessdotcom_raw", *register_pgn_functions(spark)])
+    counts = jobs.sql_views_registration(spark, scratch_dir)
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    got = {r.name: (r.kind, r.rows) for r in counts.collect()}
+    assert (got["chessdotcom_raw"], got["pgn_termination"]) == (("view", 2), ("function", 1))

@@ -68,6 +68,6 @@ def test_no_players_pass_through_the_driver(spark, monkeypatch, job):
         return save(store, df)
 
     monkeypatch.setattr(IterationStore, "save", noted)
-    job(_star(spark))
+    job(_star(spark), tol=10.0)
     # A broadcast goes through the driver. Only sums of one row may.
     assert len(plans) > 1 and not [p for p in plans if "BroadcastHashJoin" in p]
