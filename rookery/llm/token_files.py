@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,28 +30,59 @@ from rookery.llm.vocabulary import slices
 
 #: A group is closed once it holds this many ids. Longer documents have a group of their own.
 GROUP_IDS = id_coder.SIDE_BY_SIDE * id_coder.BLOCK_IDS
-_REMEMBERED_WORDS = 1 << 20
+#: How many words are remembered, and how many bytes one may have: text without spaces is one long word.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 20, 64
+
+#: Bytes that never begin white space. Some that begin other characters too are left out.
+_NO_BLANK = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+
+_MARKS = ".,;:!?"
+_IS_MARK = np.array([chr(b) in _MARKS for b in range(256)])
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+#: Latin letters. With or without a space before them, a tokenizer that cuts into words leaves them whole.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+
+def _word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the words of the texts between ``ends`` start in ``data``, and its end.
+
+    A word keeps the space before it. Runs of blanks are single tokens, so texts
+    are cut before a space only where no other blank follows. They are also cut
+    between a letter and a mark that ends a clause.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    # A space that ends a text belongs to the blanks before it.
+    spaces = np.flatnonzero(data[:-1] == 32)
+    starts[ends] = True
+    starts[spaces[_NO_BLANK[data[spaces + 1]] & ~starts[spaces + 1]]] = True
+    marks = np.flatnonzero(_IS_MARK[data])
+    starts[marks[_IS_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(starts)
 
 
 def _cuts_before_spaces(settings: dict) -> bool:
-    """Whether a tokenizer never joins a space to the text before it, whatever follows."""
+    """Whether a tokenizer never joins a space, or a mark after a letter, to the text before it, whatever follows."""
     before = settings.get("pre_tokenizer") or {}
     return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
             and not settings.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"]))
+            and not any(t["lstrip"] or t["rstrip"] or t["content"].isalpha() or set(t["content"]) & {" ", *_MARKS}
+                        for t in settings["added_tokens"]))
 
 
+@lru_cache(maxsize=1)
 def tokenize(settings: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function that gives the ids of each text as little-endian 32-bit integers.
 
     ``settings`` is the content of a tokenizer's JSON file. Words that came
-    before are looked up where the tokenizer treats every word alike.
+    before, also in earlier tasks of the same process, are looked up where the
+    tokenizer treats every word alike.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(settings)
-    known: dict[str, bytes] = {}
+    known: dict[bytes, bytes] = {}
 
     def whole(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -55,24 +90,45 @@ def tokenize(settings: str) -> Callable[[list[str | None]], list[bytes]]:
     if not _cuts_before_spaces(json.loads(settings)):
         return lambda texts: whole([t or "" for t in texts])
 
+    # How the tokenizer's model, which is much faster on single words than all of the tokenizer, spells letters.
+    model = tokenizer.model
+    spelt = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in " " + _LETTERS}
+
+    def add(words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode("utf-8")
+            if _PLAIN_WORD.fullmatch(text):
+                ids = [t.id for t in model.tokenize(text.translate(spelt))]
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        known.update(zip(others, whole([w.decode("utf-8") for w in others])))
+
     def by_words(texts: list[str | None]) -> list[bytes]:
-        # Runs of blanks are single tokens, so texts are cut before a space only where a word follows.
-        pieces = [(t or "").split(" ") for t in texts]
-        for i, words in enumerate(pieces):
-            if any(not w or w[0].isspace() for w in words[1:]):
-                joined = [words[0]]
-                for w in words[1:]:
-                    if w and not w[0].isspace():
-                        joined.append(w)
-                    else:
-                        joined[-1] += " " + w
-                pieces[i] = joined
+        coded = [(t or "").encode("utf-8") for t in texts]
+        ends = np.cumsum([0, *map(len, coded)])
+        data = b"".join(coded)
+        cuts = _word_starts(np.frombuffer(data, np.uint8), ends)
+        words = pa.Array.from_buffers(
+            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        new = list({w for words in pieces for w in words[1:]}.difference(known))
-        known.update(zip(new, whole([" " + w for w in new])))
-        return [first + b"".join(map(known.__getitem__, words[1:]))
-                for first, words in zip(whole([words[0] for words in pieces]), pieces)]
+        new = [w for w in distinct if w not in known]
+        add(new)
+        found = [known[w] for w in distinct]
+        for w in new:
+            if len(w) > _REMEMBERED_BYTES:
+                del known[w]
+        # Where the ids of each distinct word stand among those of all, and where those of each word go.
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        which = words.indices.to_numpy()
+        lengths = sizes[which]
+        to = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.arange(to[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - to[:-1], lengths)]
+        bounds = to[np.searchsorted(cuts, ends)].tolist()
+        return [ids[i:j].tobytes() for i, j in zip(bounds, bounds[1:])]
 
     return by_words
 

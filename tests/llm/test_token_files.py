@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cache
 
 import numpy as np
 import pytest
@@ -36,6 +37,44 @@ def test_repeated_ids_take_little_space_and_damage_is_found():
         id_coder.decode(data[:-40] + bytes(40))
 
 
+def test_many_ids_are_coded_in_few_steps(monkeypatch):
+    steps, look = [], id_coder.Predictions.look
+    monkeypatch.setattr(id_coder.Predictions, "look", lambda self, *n: steps.append(1) or look(self, *n))
+    ids = np.random.default_rng(0).integers(0, 900, 100_000).astype(np.uint32)
+    assert np.array_equal(id_coder.decode(id_coder.encode(ids, 50_257)), ids)
+    assert len(steps) <= 2 * 512
+
+
+@pytest.mark.parametrize("place", [30, 200, 2000, -2000, -9])
+def test_any_damage_is_found(place):
+    data = bytearray(id_coder.encode(np.random.default_rng(1).integers(0, 900, 9000).astype(np.uint32), 50_257, 4000))
+    data[place] ^= 0x55
+    with pytest.raises(ValueError):
+        id_coder.decode(bytes(data))
+
+
+@cache
+def _tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        content = file.read()
+    return content, Tokenizer.from_str(content)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(
+    [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "The", "don't", "'", "s", "é", "Straße",
+     "ª", "ǅ", "ʰ", "a\u0301", "字", "“", "…", "😀", ".", ",", "!?", "-", "7", "²", "<|endoftext|>", "<|end"]), max_size=9).map("".join), max_size=5))
+def test_looking_up_words_gives_the_ids_of_whole_texts(texts):
+    content, whole = _tokenizer()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in token_files.tokenize(content)(texts)] == [
+        whole.encode(t, add_special_tokens=False).ids for t in texts]
+    # Words are remembered for later texts.
+    assert token_files.tokenize(content) is token_files.tokenize(content)
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
 def test_files_hold_the_ids_of_the_tokenizer(spark, scratch_dir):
     from tokenizers import Tokenizer
